@@ -18,9 +18,11 @@ Physical layout, chosen once per graph:
 * Each step shuffles only the ranks of pages with links (replicated once per
   chunk) to meet the edges, and the contributions, summed map-side first, by
   target; the join with ``vertices`` is then narrow.
-* Each new rank table is saved through a :class:`RankStore`, which cuts the
-  lineage, so the plan does not grow with the iteration count, and makes every
-  iteration durable.
+* Each new rank table is written as a parquet table through a
+  :class:`RankStore` (by default a fresh folder under the session's shared
+  checkpoint folder) and read back. That cuts the lineage, so the plan does
+  not grow with the iteration count, computes each iteration exactly once,
+  and keeps every iteration durable if executors are lost.
 
 Runs can be keyed (``keys=('run',)``): many independent graphs are ranked in
 one plan, each with its own ``N`` (column ``num_nodes`` on the vertices).
@@ -36,7 +38,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank import DAMPING
-from linkrank.session import checkpoint_dir, shuffle_partitions
+from linkrank.session import scratch_path, shuffle_partitions
 
 # Link-list entries handled together by one task; longer lists are split.
 LINKS_PER_CHUNK = 8192
@@ -203,28 +205,24 @@ class RankStore:
         raise NotImplementedError
 
 
-class CheckpointStore(RankStore):
-    """Reliable checkpoints in the session's shared checkpoint folder."""
-
-    def __init__(self, spark: SparkSession):
-        checkpoint_dir(spark)
-
-    def save(self, ranks: DataFrame, iteration: int) -> DataFrame:
-        return ranks.checkpoint(eager=True)
-
-
 class FolderStore(RankStore):
     """Parquet tables ``{path}/iteration=<k>``, readable by a later run."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
 
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "FolderStore":
+        """A fresh folder under the session's shared checkpoint folder."""
+        return cls(spark, scratch_path(spark, "ranks"))
+
     def location(self, iteration: int) -> str:
         return f"{self.path}/iteration={iteration}"
 
     def save(self, ranks: DataFrame, iteration: int) -> DataFrame:
         ranks.write.mode("errorifexists").parquet(self.location(iteration))
-        return self.spark.read.parquet(self.location(iteration))
+        # the schema is known: reading it back needs no footer-reading job
+        return self.spark.read.schema(ranks.schema).parquet(self.location(iteration))
 
 
 def run_ranking(
@@ -243,7 +241,7 @@ def run_ranking(
     number (the start included). Each table has ``*keys, title, rank, deg,
     nsalts, num_nodes`` and any carried columns.
     """
-    store = store or CheckpointStore(graph.vertices.sparkSession)
+    store = store or FolderStore.scratch(graph.vertices.sparkSession)
     ranks = start if start is not None else initial_ranks(graph)
     out = {start_iteration: ranks}
     for it in range(start_iteration + 1, iterations + 1):

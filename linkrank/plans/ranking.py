@@ -305,7 +305,7 @@ def restart_equivalence(
     for k in range(iterations):
         # the saved state: row titles only, as a stopped run writes it
         saved_lines = rank_state_lines(state_of(run.ranks[k], kept).join(kept.select("title"), "title", "left_semi"))
-        restored = parse_rank_state(saved_lines).checkpoint(eager=True)
+        restored = parse_rank_state(saved_lines)
         graph = prepare_graph(restored.select("title", "links"), run.num_nodes)
         try:
             resumed = run_ranking(graph, iterations, damping, start=ranks_from(graph, restored), start_iteration=k)
@@ -323,6 +323,6 @@ def restart_equivalence(
                 F.coalesce(F.max("d"), F.lit(0.0)).alias("max_abs_diff"),
                 F.coalesce(F.max("r"), F.lit(0.0)).alias("max_rel_diff"),
                 (F.coalesce(F.max("r"), F.lit(0.0)) <= tolerance).alias("same"),
-            ).checkpoint(eager=True)
+            )
         )
     return _union(results)

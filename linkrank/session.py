@@ -40,3 +40,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """Number of partitions used when the graph is laid out for iteration."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def spread(df):
+    """Spread a frame that scans as fewer partitions than the cluster has
+    cores (a small input in one split) round-robin over all cores, so that
+    CPU-heavy per-row work such as XML parsing runs in parallel. A large
+    input already has a split per core and is returned unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

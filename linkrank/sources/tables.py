@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkrank.session import spread
+
 # Declared schemas: tables are never read with inference.
 SCHEMAS = {
     "dump_records": "record_id BIGINT, dump_file STRING, byte_offset BIGINT, xml STRING",
@@ -19,5 +21,9 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``{folder}/{name}.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read ``{folder}/{name}.parquet`` with its declared schema.
+
+    A table that scans as fewer splits than there are cores is spread over
+    all of them (see :func:`linkrank.session.spread`).
+    """
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet"))
