@@ -396,3 +396,47 @@ def extract_link_records(spark: SparkSession, folder: str) -> DataFrame:
 def dump_rank_report(spark: SparkSession, folder: str) -> DataFrame:
     """Dump records to the important pages at iterations 1 and 8."""
     return rk.rank_report(extract_link_graph(spark, folder))
+
+
+# ------------------------------------------------------------ streams
+
+
+def _run_stream(spark: SparkSession, name: str, start, source: DataFrame) -> str:
+    from linkrank.streaming.files import SinkSpec
+
+    base = scratch_path(spark, name)
+    spec = SinkSpec(f"{base}/out", f"{base}/checkpoint")
+    query = start(source, spec)
+    query.awaitTermination()
+    return spec.path
+
+
+def stream_link_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the dump records through extraction; final link records."""
+    from linkrank.sources.tables import SCHEMAS
+    from linkrank.streaming import pages
+    from linkrank.streaming.files import table_stream
+
+    source = table_stream(spark, folder, "dump_records", SCHEMAS["dump_records"])
+    return pages.current_link_records(spark, _run_stream(spark, "stream-link-records", pages.start_link_records, source))
+
+
+def stream_page_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the dump records through validation; the quarantined records."""
+    from linkrank.sources.tables import SCHEMAS
+    from linkrank.streaming import pages
+    from linkrank.streaming.files import table_stream
+
+    source = table_stream(spark, folder, "dump_records", SCHEMAS["dump_records"])
+    path = _run_stream(spark, "stream-page-validation", pages.start_page_validation, source)
+    return pages.quarantined(spark, path).select("record_id", "dump_file", "reason")
+
+
+def stream_target_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the link lines; lines and distinct sources per target."""
+    from linkrank.sources.tables import SCHEMAS
+    from linkrank.streaming import targets
+    from linkrank.streaming.files import table_stream
+
+    source = table_stream(spark, folder, "link_lines", SCHEMAS["link_lines"])
+    return targets.target_counts(spark, _run_stream(spark, "stream-target-counts", targets.start_link_lines, source))
