@@ -326,3 +326,24 @@ def restart_equivalence(
             )
         )
     return _union(results)
+
+
+def initial_state_job(spark: SparkSession, input_path: str, output_dir: str, run_name: str = "run") -> DataFrame:
+    """Adjacency text files to the iteration-0 state of a new run, saved as a
+    run folder (``runs/`` record with ``N`` and iteration 0, ``states/``
+    text lines ``title<TAB>1/N<TAB>links``) that a resume job continues."""
+    from linkrank.functions.lines import rank_state_line
+    from linkrank.plans.states import save_run_folder
+
+    kept = clean_rows(parse_adjacency(spark.read.text(input_path).withColumnRenamed("value", "line")))
+    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+    n = kept.count()
+    rank = F.lit(1.0) / F.lit(n) if n else F.lit(None).cast("double")
+    state = kept.select("title", rank.alias("rank"), "links")
+    save_run_folder(
+        state.select(F.lit(run_name).alias("run"), rank_state_line("title", "rank", "links").alias("line")),
+        _run_record(spark, run_name, n, 0),
+        output_dir,
+    )
+    kept.unpersist()
+    return state
