@@ -11,10 +11,11 @@ are never renormalised, so their sum need not be 1.
 
 Physical layout, chosen once per graph:
 
-* ``edges`` (one row per list entry) is hash-partitioned by ``(src, salt)`` and
-  persisted, so it is never shuffled again. ``salt`` splits a very long link
+* ``edges`` (one row per list entry) is hash-partitioned by ``(src, salt)``,
+  sorted within partitions and persisted, so it is never shuffled or sorted
+  again. ``salt`` splits a very long link
   list into chunks of ``chunk`` entries, so one huge page cannot load one task.
-* ``vertices`` is hash-partitioned by title and persisted.
+* ``vertices`` is hash-partitioned and sorted by title and persisted.
 * Each step shuffles only the ranks of pages with links (replicated once per
   chunk) to meet the edges, and the contributions, summed map-side first, by
   target; the join with ``vertices`` is then narrow.
@@ -93,6 +94,7 @@ def prepare_graph(
         .select(*keys, F.col("title").alias("src"), "deg", F.posexplode("links").alias("pos", "dst"))
         .select(*keys, "src", (F.col("pos") / F.lit(chunk)).cast("int").alias("salt"), "dst", "deg")
         .repartition(parts, *keys, "src", "salt")
+        .sortWithinPartitions(*keys, "src", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
 
@@ -119,7 +121,11 @@ def prepare_graph(
     )
     if not keys:
         vertices = vertices.withColumn("num_nodes", n_col)
-    vertices = vertices.repartition(parts, *keys, "title").persist(StorageLevel.MEMORY_AND_DISK)
+    vertices = (
+        vertices.repartition(parts, *keys, "title")
+        .sortWithinPartitions(*keys, "title")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     return RankGraph(rows=rows, edges=edges, vertices=vertices, keys=keys, _cached=[edges, vertices])
 
 
