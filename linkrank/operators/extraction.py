@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 from linkrank.functions.links import link_targets, normalize_title
 
 
+def normalize_titles(df: DataFrame, *cols: str) -> DataFrame:
+    """Turn every space into ``_`` in the given title columns."""
+    return df.withColumns({c: normalize_title(c) for c in cols})
+
+
 def drop_untitled(pages: DataFrame) -> DataFrame:
     """Drop pages whose title is null or empty, and with them their links."""
     return pages.where(F.col("title").isNotNull() & (F.col("title") != ""))

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank import DAMPING, ITERATIONS
+from linkrank.operators import steps
 from linkrank.operators.adjacency import clean_rows, set_aside_titles
 from linkrank.operators.ranking import (
     LINKS_PER_CHUNK,
     RankStore,
-    damped_rank,
     prepare_graph,
     ranks_from,
     run_ranking,
@@ -39,39 +39,24 @@ def set_aside_states(parsed: DataFrame) -> DataFrame:
 
 def state_contributions(kept: DataFrame) -> DataFrame:
     """One row per list entry of each row with links: ``rank / len(links)``."""
-    return kept.where(F.size("links") > 0).select(
-        "run",
-        F.col("title").alias("src"),
-        F.explode("links").alias("dst"),
-        (F.col("rank") / F.size("links")).alias("contribution"),
-    )
+    return steps.rank_contributions(kept, RUN)
 
 
 def state_incoming(kept: DataFrame) -> DataFrame:
     """Total contribution arriving at each target, per run."""
-    return (
-        state_contributions(kept)
-        .groupBy("run", F.col("dst").alias("title"))
-        .agg(F.sum("contribution").alias("incoming"))
-    )
+    return steps.sum_contributions(state_contributions(kept), RUN)
 
 
 def step_states(kept: DataFrame, runs: DataFrame, damping: float = DAMPING) -> DataFrame:
     """One synchronous step of every run: ``(run, iteration, title, rank,
     links)`` for state titles and all targets; a target without a row gets
     ``[]``; a page nobody links to gets exactly ``(1 - d)/N``."""
-    targets = state_contributions(kept).select("run", F.col("dst").alias("title")).distinct()
-    vertices = (
-        kept.select("run", "title", "links")
-        .join(targets, ["run", "title"], "full")
-        .join(runs.select("run", "num_nodes", "iteration"), "run")
+    with_run = kept.join(runs.select("run", "num_nodes", "iteration"), "run")
+    stepped = steps.attach_incoming(with_run, state_incoming(kept), RUN).join(
+        runs.select("run", "num_nodes", "iteration"), "run"
     )
-    return vertices.join(state_incoming(kept), ["run", "title"], "left").select(
-        "run",
-        (F.col("iteration") + 1).cast("int").alias("iteration"),
-        "title",
-        damped_rank(F.col("incoming"), F.col("num_nodes"), damping).alias("rank"),
-        F.coalesce("links", F.array().cast("array<string>")).alias("links"),
+    return steps.apply_damping(stepped, "num_nodes", damping).select(
+        "run", (F.col("iteration") + 1).cast("int").alias("iteration"), "title", "rank", "links"
     )
 
 

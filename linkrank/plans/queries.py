@@ -381,14 +381,23 @@ def dump_validation_summary(spark: SparkSession, folder: str) -> DataFrame:
     return validation.dump_validation_summary(check_pages(_dump(spark, folder)))
 
 
+def _parsed_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Good pages of the dump records, parsed once and staged as parquet under
+    the checkpoint folder: vertices and links both read them, and XML parsing
+    is the expensive step."""
+    path = scratch_path(spark, "parsed-pages")
+    parse_pages(_dump(spark, folder), on_malformed="drop").select("title", "text").write.parquet(path)
+    return spark.read.schema("title STRING, text STRING").parquet(path)
+
+
 def extract_link_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Dump records to the clean adjacency list (malformed ones left out)."""
-    return ex.build_link_graph_of(parse_pages(_dump(spark, folder), on_malformed="drop"))
+    return ex.build_link_graph_of(_parsed_once(spark, folder))
 
 
 def extract_link_records(spark: SparkSession, folder: str) -> DataFrame:
     """Dump records to page records and clean link records."""
-    pages = parse_pages(_dump(spark, folder), on_malformed="drop")
+    pages = _parsed_once(spark, folder)
     vertices = ex.page_vertices(pages)
     return ex.link_records(vertices, ex.clean_links_of(ex.wikilink_occurrences(pages), vertices))
 

@@ -60,8 +60,11 @@ def rank_rows(
     if n == 0:
         empty = graph.vertices.select("title", F.lit(0.0).alias("rank"), "deg", "nsalts", "num_nodes")
         return RankRun(0, graph, {i: empty for i in range(iterations + 1)})
-    ranks = run_ranking(graph, iterations, damping, store)
-    rows.unpersist()
+    try:
+        ranks = run_ranking(graph, iterations, damping, store)
+    finally:
+        graph.release()
+        rows.unpersist()
     return RankRun(n, graph, ranks)
 
 
