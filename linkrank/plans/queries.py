@@ -9,13 +9,14 @@ checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank import ITERATIONS, REPORT_FACTOR
 from linkrank.operators import adjacency as adj
 from linkrank.operators import extraction as ex
 from linkrank.operators import sketches, state, validation, versions
+from linkrank.operators.ordering import positions
 from linkrank.plans import ranking as rk
 from linkrank.session import scratch_path
 from linkrank.sources import sinks
@@ -328,9 +329,8 @@ def resume_rank_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def _sorted_state(spark: SparkSession, folder: str) -> DataFrame:
     kept = _kept_states(spark, folder).join(_runs(spark, folder).select("run", "num_nodes"), "run")
-    important = kept.where(F.col("rank") >= F.lit(REPORT_FACTOR) / F.col("num_nodes"))
-    w = Window.partitionBy("run").orderBy(F.desc("rank"), F.asc("title"))
-    return important.select("run", "title", "rank", F.row_number().over(w).cast("int").alias("position"))
+    important = kept.where(F.col("rank") >= F.lit(REPORT_FACTOR) / F.col("num_nodes")).select("run", "title", "rank")
+    return positions(important, ["run"], [F.desc("rank"), F.asc("title")])
 
 
 def sort_rank_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,3 +48,22 @@ def test_cycle_stays_uniform(spark):
     graph = {"A": ["B"], "B": ["C"], "C": ["A"]}
     ranks = {r.title: r.rank for r in rk.page_ranks(_rows(spark, graph)).collect()}
     assert all(v == pytest.approx(1 / 3, rel=1e-12) for v in ranks.values())
+
+
+def test_positions_without_one_task_per_group(spark):
+    """Positions from range slices equal a plain sort, with ties broken by title."""
+    import random
+
+    from pyspark.sql import functions as F
+
+    from linkrank.operators.ordering import positions
+
+    rnd = random.Random(5)
+    rows = [(f"r{rnd.randint(0, 2)}", f"t{i:04d}", float(rnd.randint(0, 40))) for i in range(700)]
+    df = spark.createDataFrame(rows, "run STRING, title STRING, rank DOUBLE")
+    got = {(r.run, r.title): r.position for r in positions(df, ["run"], [F.desc("rank"), F.asc("title")], partitions=7).collect()}
+    expected = {}
+    for run in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == run), key=lambda r: (-r[2], r[1]))
+        expected.update({(run, r[1]): i + 1 for i, r in enumerate(ordered)})
+    assert got == expected
