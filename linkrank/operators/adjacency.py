@@ -49,9 +49,9 @@ def set_aside_titles(parsed: DataFrame, keys: Sequence[str] = (), values: Sequen
     )
 
 
-def set_aside_lines(lines: DataFrame, parsed_key: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The raw lines whose title is set aside (for writing apart)."""
-    return lines.join(parsed_key.select(*keys, "title"), [*keys, "title"], "left_semi")
+def set_aside_lines(parsed: DataFrame, aside: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The parsed lines whose title is set aside, to be written apart."""
+    return parsed.join(aside.select(*keys, "title"), [*keys, "title"], "left_semi")
 
 
 def count_nodes(rows: DataFrame) -> DataFrame:

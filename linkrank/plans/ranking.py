@@ -33,6 +33,9 @@ from linkrank.sources.sinks import rank_state_lines, write_node_count, write_ran
 from linkrank.sources.text import parse_adjacency
 
 
+GRAPH_SCHEMA = "title STRING, links ARRAY<STRING>"
+
+
 @dataclass
 class RankRun:
     """One ranking run: ``N``, the laid-out graph and saved ranks per iteration."""
@@ -198,7 +201,7 @@ def rank_graph_job(
     """
     out = output_dir.rstrip("/")
     rows.select("title", "links").write.mode("errorifexists").parquet(f"{out}/graph")
-    graph_rows = spark.read.parquet(f"{out}/graph")
+    graph_rows = spark.read.schema(GRAPH_SCHEMA).parquet(f"{out}/graph")
     n = graph_rows.count()
     write_node_count(spark.createDataFrame([(n,)], "num_nodes BIGINT"), f"{out}/num_nodes")
     store = FolderStore(spark, f"{out}/state")
@@ -244,12 +247,12 @@ def rank_report_job(
     ``set_aside/`` and not ranked.
     """
     out = output_dir.rstrip("/")
-    lines = spark.read.text(input_path).withColumnRenamed("value", "line")
+    lines = spark.read.text(input_path).select(F.col("value").alias("line"), F.col("value").alias("raw"))
     parsed = parse_adjacency(lines)
-    aside = set_aside_titles(parsed)
-    set_aside_lines(parse_adjacency(lines.select("line", F.col("line").alias("raw"))), aside).select(
-        F.col("raw").alias("value")
-    ).write.mode("errorifexists").text(f"{out}/set_aside")
+    aside = set_aside_titles(parsed.select("title", "links"))
+    set_aside_lines(parsed, aside).select(F.col("raw").alias("value")).write.mode("errorifexists").text(
+        f"{out}/set_aside"
+    )
     return rank_graph_job(spark, clean_rows(parsed), out, at, factor, damping)
 
 
@@ -266,7 +269,7 @@ def resume_rank_job(
     out = output_dir.rstrip("/")
     last = spark.read.parquet(f"{out}/runs").orderBy(F.desc("iteration")).first()
     n, done_at, name = int(last["num_nodes"]), int(last["iteration"]), last["run"]
-    graph_rows = spark.read.parquet(f"{out}/graph")
+    graph_rows = spark.read.schema(GRAPH_SCHEMA).parquet(f"{out}/graph")
     store = FolderStore(spark, f"{out}/state")
     graph = prepare_graph(graph_rows, n)
 

@@ -149,3 +149,13 @@ def test_report_job_and_resume(spark, out_dir, data_root):
         la = [x.split("\t")[0] for x in open(a[0], encoding="utf-8").read().splitlines()]
         lb = [x.split("\t")[0] for x in open(b[0], encoding="utf-8").read().splitlines()]
         assert la == lb
+
+
+def test_report_job_sets_aside_titles_with_conflicting_rows(spark, out_dir):
+    lines = ["A\tB", "A\tC", "B\tA", "B\tA", "C\t", ""]
+    spark.createDataFrame([(x,) for x in lines], "value STRING").coalesce(1).write.text(f"{out_dir}/in")
+    report = rk.rank_report_job(spark, f"{out_dir}/in", f"{out_dir}/out")
+    aside = sorted(r.value for r in spark.read.text(f"{out_dir}/out/set_aside").collect())
+    assert aside == ["A\tB", "A\tC"]
+    assert spark.read.text(f"{out_dir}/out/num_nodes").first()[0] == "3"
+    assert report.count() == 0
