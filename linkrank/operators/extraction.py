@@ -97,7 +97,7 @@ def build_adjacency(records: DataFrame) -> DataFrame:
     )
 
 
-def build_link_graph_of(pages: DataFrame) -> DataFrame:
+def build_link_graph(pages: DataFrame) -> DataFrame:
     """The whole extraction as one lazy plan: vertices and clean links of the
     pages, then one adjacency row per vertex with its sorted out-links."""
     vertices = page_vertices(pages)

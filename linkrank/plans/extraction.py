@@ -41,7 +41,7 @@ def extract_link_graph_job(spark: SparkSession, dump_path: str | list[str], outp
     """Dump files to the clean adjacency list, written to ``graph/`` as
     ``title<TAB>link...`` lines (a page without links is its bare title)."""
     out = output_dir.rstrip("/")
-    graph = ex.build_link_graph_of(stage_pages(spark, dump_path, out))
+    graph = ex.build_link_graph(stage_pages(spark, dump_path, out))
     write_adjacency(graph, f"{out}/graph")
     return graph
 

@@ -49,7 +49,7 @@ def clean_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_link_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Clean adjacency list of the staged pages, one row per vertex."""
-    return ex.build_link_graph_of(_pages(spark, folder))
+    return ex.build_link_graph(_pages(spark, folder))
 
 
 def red_link_targets(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +80,7 @@ def latest_page_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_link_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Link graph built from the latest version of each page only."""
-    return ex.build_link_graph_of(versions.latest_page_versions(_pages(spark, folder)))
+    return ex.build_link_graph(versions.latest_page_versions(_pages(spark, folder)))
 
 
 def approx_distinct_targets(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +100,7 @@ def approx_in_degree_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_report_from_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Staged pages to link graph to important pages at iterations 1 and 8."""
-    return rk.rank_report(ex.build_link_graph_of(_pages(spark, folder)))
+    return rk.rank_report(ex.build_link_graph(_pages(spark, folder)))
 
 
 # ------------------------------------------------------------ link records
@@ -226,17 +226,17 @@ def initial_rank_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Rank of every vertex after 8 iterations."""
-    return rk.page_ranks(_kept(spark, folder))
+    return rk.pagerank(_kept(spark, folder))
 
 
 def page_ranks_30_iterations(spark: SparkSession, folder: str) -> DataFrame:
     """Rank of every vertex after 30 iterations."""
-    return rk.page_ranks(_kept(spark, folder), iterations=30)
+    return rk.pagerank(_kept(spark, folder), iterations=30)
 
 
 def union_adjacency_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Ranks of the graph formed by all shards' lines together."""
-    return rk.page_ranks(_kept(spark, folder))
+    return rk.pagerank(_kept(spark, folder))
 
 
 def rank_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -392,7 +392,7 @@ def _parsed_once(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_link_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Dump records to the clean adjacency list (malformed ones left out)."""
-    return ex.build_link_graph_of(_parsed_once(spark, folder))
+    return ex.build_link_graph(_parsed_once(spark, folder))
 
 
 def extract_link_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,7 +76,7 @@ def kept_adjacency(lines: DataFrame) -> DataFrame:
     return clean_rows(parse_adjacency(lines))
 
 
-def page_ranks(rows: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
+def pagerank(rows: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """``(title, rank)`` of every vertex after ``iterations`` steps."""
     return rank_rows(rows, iterations, damping).at(iterations)
 

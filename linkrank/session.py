@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,8 +16,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared folder the session keeps checkpoints in.
 
     The folder comes from the running context, or from ``spark.checkpoint.dir``.
-    Iterative jobs cut their lineage there, so it must be storage that every
-    executor can reach and that outlives a lost executor.
+    Iterative jobs cut their lineage there, so on a cluster it must be storage
+    that every executor can reach and that outlives a lost executor; a cluster
+    session without one is an error. Only a local-mode session that has none
+    gets a fresh temporary folder.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
@@ -24,6 +27,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if found:
             spark.sparkContext.setCheckpointDir(found)
             found = spark.sparkContext.getCheckpointDir()
+    if not found and spark.sparkContext.master.startswith("local"):
+        # a single-machine session has no executors to lose: a fresh local
+        # folder is as durable as the session itself
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="linkrank-checkpoints-"))
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise CheckpointDirMissing(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a "

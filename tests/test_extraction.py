@@ -65,7 +65,7 @@ def _records(spark, xmls):
 
 def test_small_dump_graph(spark):
     pages = parse_pages(_records(spark, SMALL_DUMP))
-    got = {r.title: r.links for r in ex.build_link_graph_of(pages).collect()}
+    got = {r.title: r.links for r in ex.build_link_graph(pages).collect()}
     assert got == EXPECTED_GRAPH
 
 
@@ -81,7 +81,7 @@ def test_malformed_fails_by_default_and_drops_on_request(spark, xml, reason):
     with pytest.raises(Exception, match="malformed page record"):
         parse_pages(records).collect()
     dropped = parse_pages(records, on_malformed="drop")
-    assert {r.title: r.links for r in ex.build_link_graph_of(dropped).collect()} == EXPECTED_GRAPH
+    assert {r.title: r.links for r in ex.build_link_graph(dropped).collect()} == EXPECTED_GRAPH
     bad = malformed_records(records).collect()
     assert [(r.record_id, r.reason) for r in bad] == [(len(SMALL_DUMP), reason)]
 
@@ -105,5 +105,5 @@ def test_extraction_matches_python_rules(spark, data_root):
                     if d != src and d in vertices:
                         links[src].add(d)
         expected = {v: sorted(links.get(v, ())) for v in vertices}
-        got = {r.title: r.links for r in ex.build_link_graph_of(pages).collect()}
+        got = {r.title: r.links for r in ex.build_link_graph(pages).collect()}
         assert got == expected

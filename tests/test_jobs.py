@@ -61,7 +61,7 @@ def test_extraction_job_quarantines_and_writes_graph(spark, data_root, out_dir):
     _dump_files(spark, records, f"{out_dir}/dump")
     graph = extraction.extract_link_graph_job(spark, f"{out_dir}/dump", f"{out_dir}/x")
     scanned = read_page_xml(spark, f"{out_dir}/dump")
-    expected = {r.title: r.links for r in ex.build_link_graph_of(parse_pages(scanned, on_malformed="drop")).collect()}
+    expected = {r.title: r.links for r in ex.build_link_graph(parse_pages(scanned, on_malformed="drop")).collect()}
     written = {r.title: r.links for r in read_adjacency(spark, f"{out_dir}/x/graph").collect()}
     assert written == expected == {r.title: r.links for r in graph.collect()}
     lines = [l for p in glob.glob(f"{out_dir}/x/graph/part-*") for l in open(p, encoding="utf-8").read().splitlines()]
@@ -76,7 +76,7 @@ def test_dump_rank_report_job(spark, data_root, out_dir):
     records = read_table(spark, f"{data_root}/sf0.01", "dump_records")
     _dump_files(spark, records, f"{out_dir}/dump")
     report = extraction.dump_rank_report_job(spark, f"{out_dir}/dump", f"{out_dir}/e2e")
-    graph = ex.build_link_graph_of(parse_pages(records, on_malformed="drop"))
+    graph = ex.build_link_graph(parse_pages(records, on_malformed="drop"))
     expected = ranking.rank_report(graph).collect()
     got = report.collect()
     assert sorted((r.iteration, r.title) for r in got) == sorted((r.iteration, r.title) for r in expected)

@@ -46,7 +46,7 @@ def test_state_steps_equal_the_loop(spark, graph):
 
 def test_cycle_stays_uniform(spark):
     graph = {"A": ["B"], "B": ["C"], "C": ["A"]}
-    ranks = {r.title: r.rank for r in rk.page_ranks(_rows(spark, graph)).collect()}
+    ranks = {r.title: r.rank for r in rk.pagerank(_rows(spark, graph)).collect()}
     assert all(v == pytest.approx(1 / 3, rel=1e-12) for v in ranks.values())
 
 

@@ -76,7 +76,7 @@ def test_laws(spark, data_root):
     lines = read_table(spark, f"{data_root}/sf0.01", "adjacency_lines")
     kept = rk.kept_adjacency(lines)
     n = kept.count()
-    ranks = rk.page_ranks(kept)
+    ranks = rk.pagerank(kept)
     assert ranks.where(F.col("rank") < 0.15 / n * (1 - 1e-12)).count() == 0
     mass = {r.iteration: r for r in rk.rank_mass_by_iteration(kept).collect()}
     vertices = ranks.count()
@@ -84,7 +84,7 @@ def test_laws(spark, data_root):
     for k in range(8):
         law = vertices * 0.15 / n + 0.85 * (mass[k].total - mass[k].dangling)
         assert mass[k + 1].total == pytest.approx(law, rel=1e-12)
-    other = rk.page_ranks(kept.repartition(3))
+    other = rk.pagerank(kept.repartition(3))
     a = {r.title: r.rank for r in ranks.collect()}
     b = {r.title: r.rank for r in other.collect()}
     assert a.keys() == b.keys() and all(a[t] == pytest.approx(b[t], rel=1e-12) for t in a)

@@ -76,3 +76,9 @@ def test_ranking_file_is_one_ordered_file(spark, out_dir):
     lines = open(parts[0], encoding="utf-8").read().splitlines()
     expected = sorted([(f"p{i:03d}", float(i % 7)) for i in range(300)] + [('q"x', 3.0)], key=lambda t: (-t[1], t[0]))
     assert lines == [f"{t}\t{r}" for t, r in expected]
+
+
+def test_local_session_gets_a_checkpoint_folder_when_none_is_set(spark):
+    from linkrank.session import checkpoint_dir
+
+    assert checkpoint_dir(spark)
