@@ -1,10 +1,7 @@
 """Queries without reference SQL: round trips and plain-Python versions."""
 
 import pytest
-from pyspark.sql import functions as F
-
 from linkrank.plans import queries
-from linkrank.plans import ranking as rk
 from linkrank.sources.tables import read_table
 from linkrank.sources.text import parse_adjacency, parse_link_records, parse_rank_state
 from tests import bruteforce as bf

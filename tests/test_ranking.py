@@ -3,7 +3,6 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.ranking import prepare_graph, run_ranking
 from linkrank.plans import ranking as rk
-from linkrank.sources.text import parse_adjacency
 from tests import bruteforce as bf
 
 GRAPHS = {

@@ -3,7 +3,6 @@ import pytest
 from linkrank.operators import state
 from linkrank.sources.tables import read_table
 from linkrank.sources.text import parse_rank_state
-from tests import bruteforce as bf
 
 
 def _py_states(spark, folder):

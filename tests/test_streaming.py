@@ -1,7 +1,5 @@
 import random
 
-from pyspark.sql import functions as F
-
 from linkrank.operators import extraction as ex
 from linkrank.sources.tables import SCHEMAS, read_table
 from linkrank.sources.xml import malformed_records, parse_pages
