@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from linkrank import DAMPING, ITERATIONS
 from linkrank.operators import steps
 from linkrank.operators.adjacency import clean_rows, set_aside_titles
+from linkrank.session import layout_partitions
 from linkrank.operators.ranking import (
     LINKS_PER_CHUNK,
     RankStore,
@@ -80,10 +81,12 @@ def resume_runs(
         runs.select("run", "num_nodes", F.greatest(F.lit(target) - F.col("iteration"), F.lit(0)).alias("steps")),
         "run",
     )
-    graph = prepare_graph(rows, "num_nodes", keys=RUN, chunk=chunk, extra=("steps",))
+    sizes = rows.agg(F.max("steps"), F.sum(F.size("links"))).first()
+    max_steps, entries = sizes[0] or 0, sizes[1] or 0
+    parts = layout_partitions(kept.sparkSession, entries)
+    graph = prepare_graph(rows, "num_nodes", keys=RUN, chunk=chunk, extra=("steps",), partitions=parts)
     try:
         start = ranks_from(graph, kept)
-        max_steps = rows.agg(F.max("steps")).first()[0] or 0
         done = run_ranking(
             graph,
             max_steps,

@@ -29,6 +29,7 @@ from linkrank.operators.ranking import (
     run_ranking,
     snapshots,
 )
+from linkrank.session import layout_partitions
 from linkrank.sources.sinks import rank_state_lines, write_node_count, write_ranking
 from linkrank.sources.text import parse_adjacency
 
@@ -58,8 +59,8 @@ def rank_rows(
 ) -> RankRun:
     """Rank kept rows ``(title, links)`` (titles unique) from ``1/N``."""
     rows = rows.select("title", "links").persist(StorageLevel.MEMORY_AND_DISK)
-    n = rows.count()
-    graph = prepare_graph(rows, n, chunk=chunk)
+    n, entries = _size(rows)
+    graph = prepare_graph(rows, n, chunk=chunk, partitions=layout_partitions(rows.sparkSession, entries))
     if n == 0:
         empty = graph.vertices.select("title", F.lit(0.0).alias("rank"), "deg", "nsalts", "num_nodes")
         return RankRun(0, graph, {i: empty for i in range(iterations + 1)})
@@ -71,6 +72,12 @@ def rank_rows(
     return RankRun(n, graph, ranks)
 
 
+def _size(rows: DataFrame) -> tuple[int, int]:
+    """Row count ``N`` and total list entries, in one pass."""
+    r = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("links")), F.lit(0))).first()
+    return int(r[0]), int(r[1])
+
+
 def kept_adjacency(lines: DataFrame) -> DataFrame:
     """Adjacency text lines to the rows ranking uses (see ``clean_rows``)."""
     return clean_rows(parse_adjacency(lines))
@@ -202,7 +209,7 @@ def rank_graph_job(
     out = output_dir.rstrip("/")
     rows.select("title", "links").write.mode("errorifexists").parquet(f"{out}/graph")
     graph_rows = spark.read.schema(GRAPH_SCHEMA).parquet(f"{out}/graph")
-    n = graph_rows.count()
+    n, entries = _size(graph_rows)
     write_node_count(spark.createDataFrame([(n,)], "num_nodes BIGINT"), f"{out}/num_nodes")
     store = FolderStore(spark, f"{out}/state")
 
@@ -211,7 +218,7 @@ def rank_graph_job(
             f"{out}/runs/iteration={iteration}"
         )
 
-    graph = prepare_graph(graph_rows, n)
+    graph = prepare_graph(graph_rows, n, partitions=layout_partitions(spark, entries))
     try:
         ranks = run_ranking(graph, max(at), damping, store, on_saved=record) if n else {}
     finally:
@@ -271,7 +278,7 @@ def resume_rank_job(
     n, done_at, name = int(last["num_nodes"]), int(last["iteration"]), last["run"]
     graph_rows = spark.read.schema(GRAPH_SCHEMA).parquet(f"{out}/graph")
     store = FolderStore(spark, f"{out}/state")
-    graph = prepare_graph(graph_rows, n)
+    graph = prepare_graph(graph_rows, n, partitions=layout_partitions(spark, _size(graph_rows)[1]))
 
     def record(iteration: int, _ranks: DataFrame) -> None:
         _run_record(spark, name, n, iteration).write.mode("errorifexists").parquet(f"{out}/runs/iteration={iteration}")

@@ -46,10 +46,21 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """Number of partitions used when the graph is laid out for iteration."""
+    """The session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+# List entries per partition of a persisted graph layout (about 100-200 MB).
+ENTRIES_PER_PARTITION = 4_000_000
+
+
+def layout_partitions(spark: SparkSession, entries: int) -> int:
+    """Partitions for a graph layout of ``entries`` list entries: the
+    session's shuffle partitions, or more when the graph is large enough that
+    each partition would exceed ``ENTRIES_PER_PARTITION`` entries."""
+    return max(shuffle_partitions(spark), -(-int(entries) // ENTRIES_PER_PARTITION))
+
+
 def spread(df):
     """Spread a frame that scans as fewer partitions than the cluster has
     cores (a small input in one split) round-robin over all cores, so that

@@ -158,3 +158,10 @@ def test_report_job_sets_aside_titles_with_conflicting_rows(spark, out_dir):
     assert aside == ["A\tB", "A\tC"]
     assert spark.read.text(f"{out_dir}/out/num_nodes").first()[0] == "3"
     assert report.count() == 0
+
+
+def test_layout_grows_with_the_graph(spark):
+    from linkrank.session import ENTRIES_PER_PARTITION, layout_partitions, shuffle_partitions
+
+    assert layout_partitions(spark, 0) == shuffle_partitions(spark)
+    assert layout_partitions(spark, 1000 * ENTRIES_PER_PARTITION + 1) == 1001
