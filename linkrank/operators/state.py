@@ -9,6 +9,7 @@ iteration always come from the run record, never from recounting lines.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,13 +81,13 @@ def resume_runs(
     rows = kept.join(
         runs.select("run", "num_nodes", F.greatest(F.lit(target) - F.col("iteration"), F.lit(0)).alias("steps")),
         "run",
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     sizes = rows.agg(F.max("steps"), F.sum(F.size("links"))).first()
     max_steps, entries = sizes[0] or 0, sizes[1] or 0
     parts = layout_partitions(kept.sparkSession, entries)
     graph = prepare_graph(rows, "num_nodes", keys=RUN, chunk=chunk, extra=("steps",), partitions=parts)
     try:
-        start = ranks_from(graph, kept)
+        start = ranks_from(graph, rows.select("run", "title", "rank"))
         done = run_ranking(
             graph,
             max_steps,
@@ -99,6 +100,7 @@ def resume_runs(
         return final.select("run", "title", "rank", "num_nodes")
     finally:
         graph.release()
+        rows.unpersist()
 
 
 def state_summary(lines: DataFrame, parsed: DataFrame, runs: DataFrame) -> DataFrame:

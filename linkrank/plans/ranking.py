@@ -305,40 +305,46 @@ def restart_equivalence(
     rows: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING, tolerance: float = 1e-12
 ) -> DataFrame:
     """Stop a run after each iteration ``k < iterations``, save its state in
-    the text form, read it back, resume to ``iterations`` and compare with the
-    unbroken run. One row per stop: vertices compared, largest absolute and
-    relative difference, and whether all ranks agree within ``tolerance``."""
+    the text form, read it back and resume it to ``iterations``; compare with
+    the unbroken run. All stopped runs resume together, keyed by their stop
+    iteration, in one loop of at most ``iterations`` steps. One row per stop:
+    vertices compared, largest absolute and relative difference, and whether
+    all ranks agree within ``tolerance``."""
+    from linkrank.operators import state as saved
     from linkrank.sources.text import parse_rank_state
 
     spark = rows.sparkSession
     run = rank_rows(rows, iterations, damping)
     full = run.at(iterations)
     kept = rows.select("title", "links")
-    results = []
-    for k in range(iterations):
-        # the saved state: row titles only, as a stopped run writes it
-        saved_lines = rank_state_lines(state_of(run.ranks[k], kept).join(kept.select("title"), "title", "left_semi"))
-        restored = parse_rank_state(saved_lines)
-        graph = prepare_graph(restored.select("title", "links"), run.num_nodes)
-        try:
-            resumed = run_ranking(graph, iterations, damping, start=ranks_from(graph, restored), start_iteration=k)
-            final = resumed[iterations].select("title", F.col("rank").alias("resumed"))
-        finally:
-            graph.release()
-        cmp = full.join(final, "title", "full").select(
-            F.abs(F.col("rank") - F.col("resumed")).alias("d"),
-            (F.abs(F.col("rank") - F.col("resumed")) / F.greatest(F.abs("rank"), F.lit(1e-300))).alias("r"),
-        )
-        results.append(
-            cmp.agg(
-                F.lit(k).cast("int").alias("stopped_after"),
-                F.count(F.lit(1)).alias("vertices"),
-                F.coalesce(F.max("d"), F.lit(0.0)).alias("max_abs_diff"),
-                F.coalesce(F.max("r"), F.lit(0.0)).alias("max_rel_diff"),
-                (F.coalesce(F.max("r"), F.lit(0.0)) <= tolerance).alias("same"),
+    # what a run stopped after iteration k has saved: its row titles only
+    lines = _union(
+        [
+            rank_state_lines(state_of(run.ranks[k], kept).join(kept.select("title"), "title", "left_semi")).select(
+                F.lit(k).cast("int").alias("stopped_after"), "line"
             )
+            for k in range(iterations)
+        ]
+    )
+    states = parse_rank_state(lines.withColumn("run", F.col("stopped_after").cast("string")).drop("stopped_after"))
+    runs = spark.createDataFrame(
+        [(str(k), run.num_nodes, k) for k in range(iterations)], "run STRING, num_nodes BIGINT, iteration INT"
+    )
+    resumed = saved.resume_runs(saved.clean_states(states), runs, iterations, damping)
+    cmp = resumed.select(F.col("run").cast("int").alias("stopped_after"), "title", F.col("rank").alias("resumed")).join(
+        full, "title", "full"
+    )
+    diff = F.abs(F.col("rank") - F.col("resumed"))
+    return (
+        cmp.groupBy("stopped_after")
+        .agg(
+            F.count(F.lit(1)).alias("vertices"),
+            F.coalesce(F.max(diff), F.lit(0.0)).alias("max_abs_diff"),
+            F.coalesce(F.max(diff / F.greatest(F.abs("rank"), F.lit(1e-300))), F.lit(0.0)).alias("max_rel_diff"),
         )
-    return _union(results)
+        .withColumn("same", F.col("max_rel_diff") <= F.lit(tolerance))
+        .orderBy("stopped_after")
+    )
 
 
 def initial_state_job(spark: SparkSession, input_path: str, output_dir: str, run_name: str = "run") -> DataFrame:
