@@ -47,15 +47,21 @@ class SinkSpec:
 
 
 def append_to_files(
-    frame: DataFrame, spec: SinkSpec, name: str, available_now: bool = True, interval: str | None = None
+    frame: DataFrame,
+    spec: SinkSpec,
+    name: str | None = None,
+    available_now: bool = True,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Start an append-mode parquet sink; ``available_now`` processes what
     has arrived and stops, otherwise the query keeps running every
-    ``interval``."""
+    ``interval``. ``name`` labels the query for monitoring and must be unique
+    among active queries."""
+    writer = frame.writeStream.format("parquet")
+    if name:
+        writer = writer.queryName(name)
     writer = (
-        frame.writeStream.format("parquet")
-        .queryName(name)
-        .outputMode("append")
+        writer.outputMode("append")
         .option("path", spec.path)
         .option("checkpointLocation", spec.checkpoint)
     )

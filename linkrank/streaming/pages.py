@@ -38,7 +38,7 @@ def validated_pages(records: DataFrame) -> DataFrame:
 def start_page_validation(records: DataFrame, spec: SinkSpec, **trigger) -> StreamingQuery:
     """Validate arriving page records; sink partitioned by ``kind``."""
     spec = SinkSpec(spec.path, spec.checkpoint, ("kind",))
-    return append_to_files(validated_pages(records), spec, "page_validation", **trigger)
+    return append_to_files(validated_pages(records), spec, **trigger)
 
 
 def quarantined(spark: SparkSession, path: str) -> DataFrame:
@@ -75,7 +75,7 @@ def link_record_rows(records: DataFrame) -> DataFrame:
 def start_link_records(records: DataFrame, spec: SinkSpec, **trigger) -> StreamingQuery:
     """Extract vertex and link rows from arriving page records."""
     spec = SinkSpec(spec.path, spec.checkpoint, ("kind",))
-    return append_to_files(link_record_rows(records), spec, "link_records", **trigger)
+    return append_to_files(link_record_rows(records), spec, **trigger)
 
 
 def current_link_records(spark: SparkSession, path: str) -> DataFrame:

@@ -13,7 +13,7 @@ from linkrank.streaming.files import SinkSpec, append_to_files
 def start_link_lines(lines: DataFrame, spec: SinkSpec, **trigger) -> StreamingQuery:
     """Parse arriving link-record lines; keep the link rows ``(src, dst)``."""
     links = parse_link_records(lines).where(F.col("dst").isNotNull()).select("src", "dst")
-    return append_to_files(links, spec, "link_lines", **trigger)
+    return append_to_files(links, spec, **trigger)
 
 
 def target_counts(spark: SparkSession, path: str) -> DataFrame:
