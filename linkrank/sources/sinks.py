@@ -75,7 +75,7 @@ def write_rankings_per_run(ranking: DataFrame, path: str, run: str = "run") -> N
     """One ordered ``title<TAB>rank`` file per run, in folders ``run=<name>``.
 
     Each run's rows go to one task (a run's report is one file), sorted there
-    by rank descending then title.
+    by rank descending then title. A run whose report is empty gets no folder.
     """
     (
         ranking.repartition(run)

@@ -117,3 +117,32 @@ def test_step_job_writes_a_resumable_folder(spark, data_root, out_dir):
     old = {r.run: r.iteration for r in read_table(spark, folder, "rank_runs").collect()}
     assert {r.run: r.iteration for r in runs.collect()} == {k: v + 1 for k, v in old.items()}
     assert lines.count() == stepped.count()
+
+
+def test_records_then_adjacency_jobs_write_their_text_forms(spark, data_root, out_dir):
+    records = read_table(spark, f"{data_root}/odd", "dump_records")
+    _dump_files(spark, records, f"{out_dir}/dump")
+    recs = extraction.extract_link_records_job(spark, f"{out_dir}/dump", f"{out_dir}/r")
+    lines = [l for p in glob.glob(f"{out_dir}/r/records/part-*") for l in open(p, encoding="utf-8").read().splitlines()]
+    assert len(lines) == recs.count()
+    assert all(("\t" not in l) or (l.count("\t") == 2 and l.endswith("\t")) for l in lines)
+    adj = extraction.adjacency_from_records_job(spark, f"{out_dir}/r/records", f"{out_dir}/a")
+    written = {r.title: r.links for r in read_adjacency(spark, f"{out_dir}/a/graph").collect()}
+    scanned = read_page_xml(spark, f"{out_dir}/dump")
+    assert written == {r.title: r.links for r in adj.collect()}
+    assert written == {r.title: r.links for r in ex.build_link_graph(parse_pages(scanned, on_malformed="drop")).collect()}
+
+
+def test_command_line_runs_a_job(spark, data_root, out_dir):
+    from linkrank.__main__ import main
+
+    lines = read_table(spark, f"{data_root}/sf0.001", "adjacency_lines")
+    lines.select("line").write.text(f"{out_dir}/adj")
+    assert main(["rank", f"{out_dir}/adj", f"{out_dir}/out"]) == 0
+    assert len(glob.glob(f"{out_dir}/out/iter8.out/part-*")) == 1
+    assert main(["initial", f"{out_dir}/adj", f"{out_dir}/run0", "r"]) == 0
+    assert main(["continue", f"{out_dir}/run0", f"{out_dir}/cont"]) == 0
+    assert len(glob.glob(f"{out_dir}/cont/reports/run=r/part-*")) == 1
+    # at iteration 0 every rank is 1/N, below 5/N: the run's report is empty
+    assert main(["report", f"{out_dir}/run0", f"{out_dir}/rep"]) == 0
+    assert glob.glob(f"{out_dir}/rep/reports/run=r/part-*") == []
