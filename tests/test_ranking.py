@@ -165,3 +165,14 @@ def test_layout_grows_with_the_graph(spark):
 
     assert layout_partitions(spark, 0) == shuffle_partitions(spark)
     assert layout_partitions(spark, 1000 * ENTRIES_PER_PARTITION + 1) == 1001
+
+
+def test_hub_target_with_a_third_of_all_entries(spark):
+    """A hub named by a third of all list entries, spread over many partitions."""
+    graph = {f"p{i}": (["hub"] if i % 3 == 0 else [f"p{(i * 7) % 300}", f"p{(i + 1) % 300}"]) for i in range(300)}
+    graph["hub"] = ["p1", "p2"]
+    rows = _rows(spark, graph).repartition(11)
+    got = {r.title: r.rank for r in rk.rank_rows(rows, 8).at(8).collect()}
+    expected = bf.pagerank({t: tuple(l) for t, l in graph.items()}, 8)[8]
+    assert got.keys() == expected.keys()
+    assert all(got[t] == pytest.approx(v, rel=1e-12) for t, v in expected.items())
