@@ -39,7 +39,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank import DAMPING
-from linkrank.session import scratch_path, shuffle_partitions
+from linkrank.session import scratch_path
 
 # Link-list entries handled together by one task; longer lists are split.
 LINKS_PER_CHUNK = 8192
@@ -77,7 +77,7 @@ def prepare_graph(
     key (for example a run's step count) and are carried onto the vertices.
     """
     spark = rows.sparkSession
-    parts = partitions or shuffle_partitions(spark)
+    parts = partitions or spark.sparkContext.defaultParallelism
     keys = tuple(keys)
     n_col = F.col(num_nodes) if isinstance(num_nodes, str) else F.lit(num_nodes).cast("bigint")
     base = rows.select(

@@ -55,10 +55,13 @@ ENTRIES_PER_PARTITION = 4_000_000
 
 
 def layout_partitions(spark: SparkSession, entries: int) -> int:
-    """Partitions for a graph layout of ``entries`` list entries: the
-    session's shuffle partitions, or more when the graph is large enough that
-    each partition would exceed ``ENTRIES_PER_PARTITION`` entries."""
-    return max(shuffle_partitions(spark), -(-int(entries) // ENTRIES_PER_PARTITION))
+    """Partitions for a graph layout of ``entries`` list entries: enough that
+    none holds more than ``ENTRIES_PER_PARTITION`` entries, and at least one
+    per core of the cluster. The layout is persisted and scanned in every
+    iteration, so it is sized by the data, not by the session's shuffle
+    setting (which adaptive execution would otherwise have to coalesce)."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, -(-int(entries) // ENTRIES_PER_PARTITION))
 
 
 def spread(df):

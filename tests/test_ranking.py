@@ -161,9 +161,9 @@ def test_report_job_sets_aside_titles_with_conflicting_rows(spark, out_dir):
 
 
 def test_layout_grows_with_the_graph(spark):
-    from linkrank.session import ENTRIES_PER_PARTITION, layout_partitions, shuffle_partitions
+    from linkrank.session import ENTRIES_PER_PARTITION, layout_partitions
 
-    assert layout_partitions(spark, 0) == shuffle_partitions(spark)
+    assert layout_partitions(spark, 0) == spark.sparkContext.defaultParallelism
     assert layout_partitions(spark, 1000 * ENTRIES_PER_PARTITION + 1) == 1001
 
 
