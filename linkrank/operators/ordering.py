@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkrank.session import scratch_path, shuffle_partitions
+from linkrank.session import scratch_path
 
 
 def positions(
@@ -29,16 +29,15 @@ def positions(
     """Add a 1-based ``name`` column: each row's place within its ``by`` group
     in ``order``. The order must be total (end with a unique key)."""
     spark = df.sparkSession
-    parts = partitions or shuffle_partitions(spark)
     keys = [F.col(c) for c in by]
+    # without a fixed count, adaptive execution may merge neighbouring slices
+    ranged = (
+        df.repartitionByRange(partitions, *keys, *order) if partitions else df.repartitionByRange(*keys, *order)
+    )
     # the slice a row falls in must not change between the two uses below,
     # so the range-partitioned rows are written once and read back
     path = scratch_path(spark, "ordered")
-    (
-        df.repartitionByRange(parts, *keys, *order)
-        .withColumn("_slice", F.spark_partition_id())
-        .write.parquet(path)
-    )
+    ranged.withColumn("_slice", F.spark_partition_id()).write.parquet(path)
     schema = T.StructType([*df.schema.fields, T.StructField("_slice", T.IntegerType())])
     sliced = spark.read.schema(schema).parquet(path)
     local = sliced.withColumn(
