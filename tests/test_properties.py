@@ -67,3 +67,36 @@ def test_positions_without_one_task_per_group(spark):
         ordered = sorted((r for r in rows if r[0] == run), key=lambda r: (-r[2], r[1]))
         expected.update({(run, r[1]): i + 1 for i, r in enumerate(ordered)})
     assert got == expected
+
+
+field = st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\t\n\r"), max_size=8)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(
+        st.tuples(field, st.floats(min_value=1e-12, max_value=1e6, allow_nan=False), st.lists(field, max_size=4)),
+        min_size=1,
+        max_size=20,
+    )
+)
+def test_text_forms_round_trip(spark, rows):
+    from linkrank.sources import sinks
+    from linkrank.sources.text import parse_adjacency, parse_rank_state
+
+    state = spark.createDataFrame(rows, "title STRING, rank DOUBLE, links ARRAY<STRING>")
+    back = parse_rank_state(sinks.rank_state_lines(state)).collect()
+    for (title, rank, links), r in zip(rows, back):
+        trimmed = list(links)
+        while trimmed and trimmed[-1] == "":
+            trimmed.pop()
+        expected_links = trimmed
+        if not links or all(x == "" for x in links):
+            expected_links = []
+        assert (r.title, r.rank, r.links) == (title, rank, expected_links)
+    adj = parse_adjacency(sinks.adjacency_lines(state.select("title", "links"))).collect()
+    for (title, _, links), r in zip(rows, adj):
+        trimmed = list(links)
+        while trimmed and trimmed[-1] == "":
+            trimmed.pop()
+        assert (r.title, r.links) == (title, trimmed)
