@@ -109,8 +109,11 @@ def prepare_graph(
     targets = targets.select(
         *keys, "title", F.lit(False).alias("has_row"), F.lit(0).alias("deg"), F.lit(0).alias("nsalts"), *carried
     )
+    # one shuffle: rows are laid out by title first, so the aggregation that
+    # merges a row title with the same title as a target needs no exchange
     vertices = (
         own.unionByName(targets)
+        .repartition(parts, *keys, "title")
         .groupBy(*keys, "title")
         .agg(
             F.max("has_row").alias("has_row"),
@@ -121,11 +124,7 @@ def prepare_graph(
     )
     if not keys:
         vertices = vertices.withColumn("num_nodes", n_col)
-    vertices = (
-        vertices.repartition(parts, *keys, "title")
-        .sortWithinPartitions(*keys, "title")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    vertices = vertices.sortWithinPartitions(*keys, "title").persist(StorageLevel.MEMORY_AND_DISK)
     return RankGraph(rows=rows, edges=edges, vertices=vertices, keys=keys, _cached=[edges, vertices])
 
 
