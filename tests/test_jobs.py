@@ -146,3 +146,18 @@ def test_command_line_runs_a_job(spark, data_root, out_dir):
     # at iteration 0 every rank is 1/N, below 5/N: the run's report is empty
     assert main(["report", f"{out_dir}/run0", f"{out_dir}/rep"]) == 0
     assert glob.glob(f"{out_dir}/rep/reports/run=r/part-*") == []
+
+
+def test_scan_cut_off_records(spark, out_dir):
+    import os
+
+    os.makedirs(f"{out_dir}/d")
+    with open(f"{out_dir}/d/dump.xml", "w", encoding="utf-8") as f:
+        # made-up records: the second is cut off before its end tag, the last never ends
+        f.write("<mediawiki>\n<page><title>A</title></page>\n<page><title>B</title>\n"
+                "<page><title>C</title></page>\n<page><title>D</title>\n</mediawiki>\n")
+    got = sorted(r.xml for r in read_page_xml(spark, f"{out_dir}/d").collect())
+    assert got == [
+        "<page><title>A</title></page>",
+        "<page><title>B</title>\n<page><title>C</title></page>",
+    ]

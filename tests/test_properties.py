@@ -100,3 +100,22 @@ def test_text_forms_round_trip(spark, rows):
         while trimmed and trimmed[-1] == "":
             trimmed.pop()
         assert (r.title, r.links) == (title, trimmed)
+
+
+markup = st.lists(
+    st.sampled_from(["[[", "]]", "|", "A", "b c", "#s", "\n", " ", "[", "]", "<!--", "-->", "{{", "}}", "é"]),
+    max_size=30,
+).map("".join)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=st.lists(markup, min_size=1, max_size=15))
+def test_link_matching_equals_python_regex(spark, texts):
+    from linkrank.operators.extraction import wikilink_occurrences
+
+    pages = spark.createDataFrame([(f"T {i}", t) for i, t in enumerate(texts)], "title STRING, text STRING")
+    got = sorted((r.src, r.dst) for r in wikilink_occurrences(pages).collect())
+    expected = sorted(
+        (f"T_{i}", x.replace(" ", "_")) for i, t in enumerate(texts) if t for x in bf.link_targets(t)
+    )
+    assert got == expected
