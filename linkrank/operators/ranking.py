@@ -211,10 +211,15 @@ class RankStore:
 
 
 class FolderStore(RankStore):
-    """Parquet tables ``{path}/iteration=<k>``, readable by a later run."""
+    """Parquet tables ``{path}/iteration=<k>``, readable by a later run.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
+    With ``attempt``, each iteration goes to ``iteration=<k>/attempt=<id>``,
+    so a run that resumes after a stop never collides with a folder that the
+    stopped run left half written; nothing has to be deleted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, attempt: str | None = None):
+        self.spark, self.path, self.attempt = spark, path.rstrip("/"), attempt
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "FolderStore":
@@ -222,7 +227,8 @@ class FolderStore(RankStore):
         return cls(spark, scratch_path(spark, "ranks"))
 
     def location(self, iteration: int) -> str:
-        return f"{self.path}/iteration={iteration}"
+        folder = f"{self.path}/iteration={iteration}"
+        return f"{folder}/attempt={self.attempt}" if self.attempt else folder
 
     def save(self, ranks: DataFrame, iteration: int) -> DataFrame:
         ranks.write.mode("errorifexists").parquet(self.location(iteration))

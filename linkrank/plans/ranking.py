@@ -9,6 +9,7 @@ so that a stopped run can resume.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -185,6 +186,16 @@ def _run_record(spark: SparkSession, name: str, num_nodes: int, iteration: int)
     )
 
 
+def _job_record(spark: SparkSession, out: str, name: str, num_nodes: int, iteration: int, state_path: str) -> None:
+    """Append a run record naming the saved state of ``iteration``; written
+    only after that state is complete, each record in its own folder."""
+    now = _dt.datetime.now(_dt.timezone.utc)
+    spark.createDataFrame(
+        [(name, num_nodes, iteration, now, state_path)],
+        "run STRING, num_nodes BIGINT, iteration INT, saved_at TIMESTAMP, state_path STRING",
+    ).coalesce(1).write.mode("errorifexists").parquet(f"{out}/runs/record={uuid.uuid4().hex}")
+
+
 def rank_graph_job(
     spark: SparkSession,
     rows: DataFrame,
@@ -198,9 +209,10 @@ def rank_graph_job(
 
     * ``graph/`` - the kept rows (parquet), read again by a resumed run;
     * ``num_nodes/`` - ``N`` as one integer line;
-    * ``state/iteration=<k>/`` - every iteration's ranks (parquet);
-    * ``runs/iteration=<k>/`` - a run record written after each state, so a
-      resumed run knows the last complete iteration and ``N``;
+    * ``state/iteration=<k>/attempt=<id>/`` - every iteration's ranks
+      (parquet), one attempt folder per run or resumed run;
+    * ``runs/record=<id>/`` - a run record written after each state, naming
+      it, so a resumed run knows the last complete iteration and ``N``;
     * ``iter<k>.out/`` - one report file per snapshot, ``title<TAB>rank``,
       rank descending then title.
 
@@ -211,12 +223,10 @@ def rank_graph_job(
     graph_rows = spark.read.schema(GRAPH_SCHEMA).parquet(f"{out}/graph")
     n, entries = _size(graph_rows)
     write_node_count(spark.createDataFrame([(n,)], "num_nodes BIGINT"), f"{out}/num_nodes")
-    store = FolderStore(spark, f"{out}/state")
+    store = FolderStore(spark, f"{out}/state", attempt=uuid.uuid4().hex)
 
     def record(iteration: int, _ranks: DataFrame) -> None:
-        _run_record(spark, run_name, n, iteration).write.mode("errorifexists").parquet(
-            f"{out}/runs/iteration={iteration}"
-        )
+        _job_record(spark, out, run_name, n, iteration, store.location(iteration))
 
     graph = prepare_graph(graph_rows, n, partitions=layout_partitions(spark, entries))
     try:
@@ -274,21 +284,26 @@ def resume_rank_job(
     iteration (taken, with ``N``, from the run records, not recounted) and
     publish the reports it had not written yet."""
     out = output_dir.rstrip("/")
-    last = spark.read.parquet(f"{out}/runs").orderBy(F.desc("iteration")).first()
+    # one record per saved iteration (a few rows): the latest names the state to resume from
+    records = spark.read.parquet(f"{out}/runs").orderBy("iteration", "saved_at").collect()
+    if not records:
+        raise ValueError(f"no saved iteration under {out}/runs")
+    saved_at = {r["iteration"]: r["state_path"] for r in records}
+    last = records[-1]
     n, done_at, name = int(last["num_nodes"]), int(last["iteration"]), last["run"]
     graph_rows = spark.read.schema(GRAPH_SCHEMA).parquet(f"{out}/graph")
-    store = FolderStore(spark, f"{out}/state")
+    store = FolderStore(spark, f"{out}/state", attempt=uuid.uuid4().hex)
     graph = prepare_graph(graph_rows, n, partitions=layout_partitions(spark, _size(graph_rows)[1]))
 
     def record(iteration: int, _ranks: DataFrame) -> None:
-        _run_record(spark, name, n, iteration).write.mode("errorifexists").parquet(f"{out}/runs/iteration={iteration}")
+        _job_record(spark, out, name, n, iteration, store.location(iteration))
 
     try:
-        saved = spark.read.parquet(store.location(done_at))
+        saved = spark.read.parquet(saved_at[done_at])
         start = ranks_from(graph, saved.select("title", "rank"))
         ranks = run_ranking(graph, max(at), damping, store, start=start, start_iteration=done_at, on_saved=record)
         for i in range(1, done_at + 1):
-            ranks[i] = spark.read.parquet(store.location(i))
+            ranks[i] = spark.read.parquet(saved_at[i])
     finally:
         graph.release()
     return _publish_reports(spark, out, ranks, at, factor, n)

@@ -132,9 +132,13 @@ def test_report_job_and_resume(spark, out_dir, data_root):
 
     stopped = f"{out_dir}/stopped"
     shutil.copytree(full, stopped)
-    for k in range(4, 9):
-        shutil.rmtree(f"{stopped}/state/iteration={k}")
-        shutil.rmtree(f"{stopped}/runs/iteration={k}")
+    # the copy stops after iteration 3: later run records are gone, while the
+    # state folders of iterations 4 to 8 stay behind as a stopped run leaves them
+    import pyarrow.parquet as pq
+
+    for folder in glob.glob(f"{stopped}/runs/record=*"):
+        if pq.read_table(folder).column("iteration")[0].as_py() >= 4:
+            shutil.rmtree(folder)
     for name in ("iter1.out", "iter8.out"):
         shutil.rmtree(f"{stopped}/{name}")
     resumed = rk.resume_rank_job(spark, stopped)
