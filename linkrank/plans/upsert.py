@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,22 +15,49 @@ _SCHEMA = (
     "page_id BIGINT, ns INT, title STRING, redirect_title STRING, rev_id BIGINT, "
     "rev_ts TIMESTAMP, exported_at TIMESTAMP, text STRING"
 )
+_LOG_SCHEMA = "version INT, exported_at TIMESTAMP, path STRING, written_at TIMESTAMP"
+
+
+def _log(spark: SparkSession, table_dir: str) -> list:
+    """Merges recorded so far, oldest first (one small row per export)."""
+    try:
+        return spark.read.schema(_LOG_SCHEMA).parquet(f"{table_dir}/log").orderBy("version").collect()
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return []
+        raise
 
 
 def upsert_exports(spark: SparkSession, pages: DataFrame, table_dir: str) -> DataFrame:
     """Merge the exports of ``pages`` (one per ``exported_at``) in export
-    order into ``table_dir``, writing the current table after every merge as
-    ``version=<i>/``. Returns the final table.
+    order into ``table_dir`` and return the final current table.
 
-    Only the list of export times reaches the driver; every merge is one
-    distributed aggregation over the previous version and the export.
+    After every merge the current table is written to
+    ``version=<i>/attempt=<id>/`` and then a log record naming it to
+    ``log/record=<id>/``. Run again after a stop, the job continues from the
+    last logged version; a half-written version is simply never named.
+    Only the list of export times and the log reach the driver; every merge
+    is one distributed aggregation over the previous version and the export.
     """
     table_dir = table_dir.rstrip("/")
+    log = _log(spark, table_dir)
+    done = {r["exported_at"] for r in log}
     exports = [r[0] for r in pages.select("exported_at").distinct().orderBy("exported_at").collect()]
-    current = spark.createDataFrame([], _SCHEMA)
-    for i, at in enumerate(exports):
+    if log:
+        current = spark.read.schema(_SCHEMA).parquet(log[-1]["path"])
+        version = log[-1]["version"] + 1
+    else:
+        current, version = spark.createDataFrame([], _SCHEMA), 0
+    attempt = uuid.uuid4().hex
+    for at in exports:
+        if at in done:
+            continue
         merged = merge_export(current, pages.where(F.col("exported_at") == F.lit(at)))
-        path = f"{table_dir}/version={i}"
+        path = f"{table_dir}/version={version}/attempt={attempt}"
         merged.select(*PAGE_COLUMNS).write.mode("errorifexists").parquet(path)
+        spark.createDataFrame(
+            [(version, at, path, _dt.datetime.now(_dt.timezone.utc))], _LOG_SCHEMA
+        ).coalesce(1).write.mode("errorifexists").parquet(f"{table_dir}/log/record={uuid.uuid4().hex}")
         current = spark.read.schema(_SCHEMA).parquet(path)
+        version += 1
     return current

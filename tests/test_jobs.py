@@ -85,12 +85,19 @@ def test_dump_rank_report_job(spark, data_root, out_dir):
 
 
 def test_upsert_in_export_order_equals_one_pass(spark, data_root, out_dir):
+    import os
+
     pages = read_table(spark, f"{data_root}/odd", "wiki_pages")
-    final = upsert.upsert_exports(spark, pages, f"{out_dir}/current")
+    times = [r[0] for r in pages.select("exported_at").distinct().orderBy("exported_at").collect()]
+    table = f"{out_dir}/current"
+    # the job stops after three exports, leaving a half-written next version behind
+    upsert.upsert_exports(spark, pages.where(F.col("exported_at") <= F.lit(times[2])), table)
+    os.makedirs(f"{table}/version=3/attempt=stopped/_temporary")
+    final = upsert.upsert_exports(spark, pages, table)
     one = latest_page_versions(pages)
     key = lambda r: tuple(r)
     assert sorted(map(key, final.collect())) == sorted(map(key, one.collect()))
-    assert len(glob.glob(f"{out_dir}/current/version=*")) == pages.select("exported_at").distinct().count()
+    assert spark.read.parquet(f"{table}/log").count() == len(times)
 
 
 def test_new_run_saved_then_resumed_equals_unbroken_report(spark, data_root, out_dir):
