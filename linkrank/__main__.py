@@ -9,6 +9,7 @@
     spark-submit -m linkrank initial   ADJACENCY_PATH RUN_FOLDER [RUN_NAME]
     spark-submit -m linkrank continue  RUN_FOLDER OUT_DIR
     spark-submit -m linkrank report    RUN_FOLDER OUT_DIR
+    spark-submit -m linkrank upsert    PAGES_PARQUET TABLE_DIR
 
 (or ``python -m linkrank ...`` with PySpark installed). Iterative jobs save
 their state under the session's ``spark.checkpoint.dir`` or the output folder.
@@ -33,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
         ("initial", ("adjacency_path", "run_folder")),
         ("continue", ("run_folder", "out_dir")),
         ("report", ("run_folder", "out_dir")),
+        ("upsert", ("pages_path", "table_dir")),
     ):
         p = sub.add_parser(name)
         for a in args:
@@ -43,7 +45,8 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
-    from linkrank.plans import extraction, ranking, states
+    from linkrank.plans import extraction, ranking, states, upsert
+    from linkrank.sources.tables import SCHEMAS
 
     spark = SparkSession.builder.appName(f"linkrank-{ns.command}").getOrCreate()
     jobs = {
@@ -56,6 +59,9 @@ def main(argv: list[str] | None = None) -> int:
         "initial": lambda: ranking.initial_state_job(spark, ns.adjacency_path, ns.run_folder, ns.run_name),
         "continue": lambda: states.resume_runs_job(spark, ns.run_folder, ns.out_dir),
         "report": lambda: states.sort_runs_job(spark, ns.run_folder, ns.out_dir),
+        "upsert": lambda: upsert.upsert_exports(
+            spark, spark.read.schema(SCHEMAS["wiki_pages"]).parquet(ns.pages_path), ns.table_dir
+        ),
     }
     jobs[ns.command]()
     return 0
