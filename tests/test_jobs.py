@@ -168,3 +168,11 @@ def test_scan_cut_off_records(spark, out_dir):
         "<page><title>A</title></page>",
         "<page><title>B</title>\n<page><title>C</title></page>",
     ]
+
+
+def test_command_line_upsert(spark, data_root, out_dir):
+    from linkrank.__main__ import main
+
+    assert main(["upsert", f"{data_root}/odd/wiki_pages.parquet", f"{out_dir}/current"]) == 0
+    pages = read_table(spark, f"{data_root}/odd", "wiki_pages")
+    assert spark.read.parquet(f"{out_dir}/current/log").count() == pages.select("exported_at").distinct().count()
