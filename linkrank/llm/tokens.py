@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 import unicodedata
 
 import numpy as np
@@ -19,9 +20,9 @@ import regex
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WORD_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# A space that no word follows, and control characters that the regular
-# expression engines class differently: such texts are encoded in one go.
-UNCUT = re.compile(r" (?!\S)|[\0\x1c-\x1f\x85]")
+# Characters that the regular expression engines class differently; a text
+# that has one is encoded in one go.
+CONTROL = re.compile(r"[\0\x1c-\x1f\x85]")
 # Letters whose lower case has a mark of its own or depends on their place.
 ODD_CASE = re.compile("[İΣ]")
 # Cached pieces (about 200 bytes each) before the cache starts anew.
@@ -59,38 +60,52 @@ class CachedTokenizer:
         self._lower = json.loads(spec).get("normalizer") is not None
         self._split = regex.compile(WORD_LEVEL if self._lower else BYTE_LEVEL).findall
         self._letters = byte_letters()
+        self._pack = [struct.Struct(f"<{n}I").pack for n in range(32)]
         self._ids: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _chunk(self, chunk: str) -> bytes:
-        """Ids of a chunk, put together from those of its pre-tokens."""
+    def _chunk(self, chunk: str) -> bytes | None:
+        """Ids of a chunk, put together from those of its pre-tokens; None if
+        they depend on what stands around it."""
+        if not chunk:
+            return b""
+        if CONTROL.search(chunk) or not self._lower and (chunk == " " or chunk[0] == " " and chunk[1].isspace()):
+            return None
         text = chunk
         if self._lower:
             if ODD_CASE.search(chunk):
                 return self._whole(chunk)
             text = unicodedata.normalize("NFC", chunk).lower()
+        if text[1:].isalpha() and (text[0].isalpha() or text[0] == " "):
+            return self._ids.get(text) or self._piece(text)
         found = []
         for piece in self._split(text):
             ids = self._ids.get(piece)
             if ids is None:
-                letters = piece.encode().decode("latin-1").translate(self._letters)
-                ids = b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(letters)])
-                self._ids[piece] = ids
+                ids = self._ids[piece] = self._piece(piece)
             found.append(ids)
         return b"".join(found)
 
+    def _piece(self, piece: str) -> bytes:
+        if piece.isascii() and piece[1:].isalpha():
+            letters = piece.replace(" ", self._letters[32])
+        else:
+            letters = piece.encode().decode("latin-1").translate(self._letters)
+        tokens = self._model.tokenize(letters)
+        return self._pack[len(tokens)](*[t.id for t in tokens]) if len(tokens) < 32 else np.array([t.id for t in tokens], "<u4").tobytes()
+
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a whole text; a null text counts as empty."""
         if not text:
             return np.empty(0, "<u4")
-        if UNCUT.search(text):
-            return np.frombuffer(self._whole(text), "<u4")
         ids = self._ids
         if len(ids) > MAX_PIECES:
             ids.clear()
         # each space starts a pre-token together with the word after it
+        if "\0" in text:
+            return np.frombuffer(self._whole(text), "<u4")
         chunks = text.split(" ") if self._lower else text.replace(" ", "\0 ").split("\0")
         found = list(map(ids.get, chunks))
         if None in found:
@@ -99,6 +114,9 @@ class CachedTokenizer:
                     chunk = chunks[i]
                     known = ids.get(chunk)
                     if known is None:
-                        known = ids[chunk] = self._chunk(chunk)
+                        known = self._chunk(chunk)
+                        if known is None:
+                            return np.frombuffer(self._whole(text), "<u4")
+                        ids[chunk] = known
                     found[i] = known
         return np.frombuffer(b"".join(found), "<u4")

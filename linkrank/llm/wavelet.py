@@ -62,23 +62,23 @@ class WaveletMatrix:
 
     @classmethod
     def of(cls, ids: np.ndarray, levels: int) -> WaveletMatrix:
-        planes, rest = [], np.asarray(ids, dtype=np.uint32)
+        planes, rest = [], np.asarray(ids).astype(np.uint16 if levels <= 16 else np.uint32)
         for level in range(levels - 1, -1, -1):
-            ones = (rest >> np.uint32(level) & np.uint32(1)).astype(bool)
+            ones = (rest & rest.dtype.type(1 << level)).astype(bool)
             planes.append(Plane.of(ones))
-            rest = np.concatenate([rest[~ones], rest[ones]])
+            rest = np.concatenate([np.compress(~ones, rest), np.compress(ones, rest)])
         return cls(len(ids), planes)
 
     def decode(self) -> np.ndarray:
         """All ids, by undoing the stable splits from the last plane up."""
-        ids = np.zeros(self.size, dtype="<u4")
+        ids = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level, plane in enumerate(reversed(self.planes)):
             ones = np.unpackbits(plane.bits, bitorder="little", count=self.size).view(bool)
             up = np.empty_like(ids)
-            up[~ones] = ids[: plane.zeros]
-            up[ones] = ids[plane.zeros :] | np.uint32(1 << level)
+            up[np.flatnonzero(~ones)] = ids[: plane.zeros]
+            up[np.flatnonzero(ones)] = ids[plane.zeros :] | ids.dtype.type(1 << level)
             ids = up
-        return ids
+        return ids.astype("<u4")
 
     def access(self, i: int) -> int:
         """The id at position ``i``."""
