@@ -46,9 +46,14 @@ def wikilink_occurrences(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     return extract_links(pages_with_text(drop_untitled(pages)), keep)
 
 
+def page_titles(pages: DataFrame) -> DataFrame:
+    """The normalised title of every titled page, repeats included."""
+    return drop_untitled(pages).select(normalize_title("title").alias("title"))
+
+
 def page_vertices(pages: DataFrame) -> DataFrame:
     """One row per distinct normalised title, pages without links included."""
-    return drop_untitled(pages).select(normalize_title("title").alias("title")).distinct()
+    return page_titles(pages).distinct()
 
 
 def drop_self_links(links: DataFrame) -> DataFrame:
@@ -62,7 +67,11 @@ def distinct_links(links: DataFrame) -> DataFrame:
 
 
 def drop_red_links(links: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Semi-join: keep a link only if its target is a page."""
+    """Semi-join: keep a link only if its target is a page.
+
+    The vertices may hold repeats, and should come straight from their source
+    (:func:`page_titles`): Spark splits a target that very many links name
+    only if both sides reach the join right after their shuffle."""
     return links.join(vertices.select(F.col("title").alias("dst")), "dst", "left_semi").select("src", "dst")
 
 
@@ -73,12 +82,12 @@ def red_links(links: DataFrame, vertices: DataFrame) -> DataFrame:
 
 def clean_links_of(occurrences: DataFrame, vertices: DataFrame) -> DataFrame:
     """Distinct links between existing pages, without self-links."""
-    return drop_red_links(distinct_links(drop_self_links(occurrences)), vertices)
+    return distinct_links(drop_red_links(drop_self_links(occurrences), vertices))
 
 
 def clean_links(pages: DataFrame) -> DataFrame:
     """Clean links of a frame of pages."""
-    return clean_links_of(wikilink_occurrences(pages), page_vertices(pages))
+    return clean_links_of(wikilink_occurrences(pages), page_titles(pages))
 
 
 def link_records(vertices: DataFrame, links: DataFrame) -> DataFrame:
@@ -100,9 +109,7 @@ def build_adjacency(records: DataFrame) -> DataFrame:
 def build_link_graph(pages: DataFrame) -> DataFrame:
     """The whole extraction as one lazy plan: vertices and clean links of the
     pages, then one adjacency row per vertex with its sorted out-links."""
-    vertices = page_vertices(pages)
-    links = clean_links_of(wikilink_occurrences(pages), vertices)
-    return build_adjacency(link_records(vertices, links))
+    return build_adjacency(link_records(page_vertices(pages), clean_links(pages)))
 
 
 def backlinks_of(links: DataFrame) -> DataFrame:
@@ -118,9 +125,9 @@ def backlinks_of(links: DataFrame) -> DataFrame:
 
 def red_link_targets_of(occurrences: DataFrame, vertices: DataFrame) -> DataFrame:
     """Wanted pages: targets that are not pages, with the number of distinct
-    linking pages and of occurrences."""
-    return (
-        red_links(occurrences, vertices)
-        .groupBy(F.col("dst").alias("target"))
-        .agg(F.count_distinct("src").alias("sources"), F.count(F.lit(1)).alias("occurrences"))
+    linking pages and of occurrences. Targets are counted first, so each
+    enters the join once, however many links name it."""
+    named = occurrences.groupBy("dst").agg(
+        F.count_distinct("src").alias("sources"), F.count(F.lit(1)).alias("occurrences")
     )
+    return red_links(named, vertices).withColumnRenamed("dst", "target")

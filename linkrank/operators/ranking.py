@@ -39,7 +39,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank import DAMPING
-from linkrank.session import scratch_path
+from linkrank.session import scratch_path, shuffling_into
 
 # Link-list entries handled together by one task; longer lists are split.
 LINKS_PER_CHUNK = 8192
@@ -53,6 +53,7 @@ class RankGraph:
     edges: DataFrame
     vertices: DataFrame
     keys: tuple[str, ...] = ()
+    partitions: int = 1
     _cached: list[DataFrame] = field(default_factory=list)
 
     def release(self) -> None:
@@ -125,7 +126,7 @@ def prepare_graph(
     if not keys:
         vertices = vertices.withColumn("num_nodes", n_col)
     vertices = vertices.sortWithinPartitions(*keys, "title").persist(StorageLevel.MEMORY_AND_DISK)
-    return RankGraph(rows=rows, edges=edges, vertices=vertices, keys=keys, _cached=[edges, vertices])
+    return RankGraph(rows=rows, edges=edges, vertices=vertices, keys=keys, partitions=parts, _cached=[edges, vertices])
 
 
 def _carried(graph: RankGraph) -> list[str]:
@@ -249,18 +250,27 @@ def run_ranking(
     """Iterate from ``start`` (default: the uniform start) up to ``iterations``.
 
     Returns the saved rank table of every iteration, keyed by iteration
-    number (the start included). Each table has ``*keys, title, rank, deg,
+    number (the start included; a uniform start is saved as iteration 0, so a
+    run can resume from any stop). Each table has ``*keys, title, rank, deg,
     nsalts, num_nodes`` and any carried columns.
     """
-    store = store or FolderStore.scratch(graph.vertices.sparkSession)
-    ranks = start if start is not None else initial_ranks(graph)
-    out = {start_iteration: ranks}
-    for it in range(start_iteration + 1, iterations + 1):
-        pred = active(it) if active is not None else None
-        ranks = store.save(pagerank_step(graph, ranks, damping, pred), it)
-        out[it] = ranks
+    spark = graph.vertices.sparkSession
+    store = store or FolderStore.scratch(spark)
+    out = {}
+
+    def save(ranks: DataFrame, iteration: int) -> None:
+        out[iteration] = store.save(ranks, iteration)
         if on_saved is not None:
-            on_saved(it, ranks)
+            on_saved(iteration, out[iteration])
+
+    with shuffling_into(spark, graph.partitions):
+        if start is None:
+            save(initial_ranks(graph), start_iteration)
+        else:
+            out[start_iteration] = start
+        for it in range(start_iteration + 1, iterations + 1):
+            pred = active(it) if active is not None else None
+            save(pagerank_step(graph, out[it - 1], damping, pred), it)
     return out
 
 

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,45 +29,18 @@ def approx_quantiles(values: DataFrame, column: str, qs: Sequence[float] = QUANT
     )
 
 
-def _partition_heavy(epsilon: float, column: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        rows = 0
-        for b in batches:
-            s = b[column].dropna()
-            rows += len(s)
-            vc = s.value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        out = []
-        if counts is not None and rows:
-            kept = counts[counts >= epsilon * rows]
-            out.append(pd.DataFrame({column: kept.index.astype(object), "lines": kept.values.astype("int64")}))
-        out.append(pd.DataFrame({column: [None], "lines": [rows]}))
-        yield pd.concat(out, ignore_index=True)
+def heavy_hitters(records: DataFrame, column: str = "dst", support: float = 0.01, tracked: int = 20_000) -> DataFrame:
+    """Values named by at least ``support`` of the non-null rows, with
+    approximate counts.
 
-    return run
-
-
-def heavy_hitters(
-    records: DataFrame, column: str = "dst", support: float = 0.01, epsilon: float = 0.001
-) -> DataFrame:
-    """Values named by at least ``support`` of the non-null rows, with counts
-    that are low by at most ``epsilon`` of them.
-
-    Each partition counts its own values and keeps only those reaching
-    ``epsilon`` of its rows, so at most ``1/epsilon`` counters per partition
-    are shuffled. A kept count misses at most ``epsilon * rows`` per
-    partition, hence at most ``epsilon * L`` in total (``L`` non-null rows).
-    Reporting estimates from midway between ``support - epsilon`` and
-    ``support / 2`` keeps every value at ``support`` and none below half of it.
+    Spark's frequent-items sketch follows ``tracked`` values per task and its
+    counts are off by at most ``3.5 / tracked`` of the rows. Values from three
+    quarters of ``support`` on are reported, so none at ``support`` is missed.
     """
-    summaries = (
-        records.select(column)
-        .mapInPandas(_partition_heavy(epsilon, column), f"{column} STRING, lines BIGINT")
-        .groupBy(column)
-        .agg(F.sum("lines").alias("lines"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    top = F.expr(f"approx_top_k(`{column}`, {int(2 / support)}, {tracked})")
+    found = records.where(F.col(column).isNotNull()).agg(top.alias("top"), F.count(F.lit(1)).alias("rows"))
+    return (
+        found.select("rows", F.inline("top").alias(column, "lines"))
+        .where(F.col("lines") >= F.lit(0.75 * support) * F.col("rows"))
+        .select(column, "lines")
     )
-    total = summaries.where(F.col(column).isNull()).agg(F.sum("lines")).first()[0] or 0
-    cut = ((support - epsilon) + support / 2) / 2 * total
-    return summaries.where(F.col(column).isNotNull() & (F.col("lines") >= F.lit(cut)))

@@ -18,7 +18,7 @@ def duplicate_page_titles(pages: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct("page_id").alias("n_pages"),
-            F.count_distinct("text").alias("n_texts"),
+            F.count_distinct(F.sha2("text", 256)).alias("n_texts"),
         )
         .where(F.col("n_rows") > 1)
     )

@@ -55,7 +55,7 @@ def build_link_graph(spark: SparkSession, folder: str) -> DataFrame:
 def red_link_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Link targets that are not pages, with linking pages and occurrences."""
     pages = _pages(spark, folder)
-    return ex.red_link_targets_of(ex.wikilink_occurrences(pages), ex.page_vertices(pages))
+    return ex.red_link_targets_of(ex.wikilink_occurrences(pages), ex.page_titles(pages))
 
 
 def backlinks(spark: SparkSession, folder: str) -> DataFrame:

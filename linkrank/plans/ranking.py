@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -238,17 +239,27 @@ def rank_graph_job(
 
 def _publish_reports(spark, out, ranks, at, factor, n) -> DataFrame:
     schema = "iteration INT, title STRING, rank DOUBLE, num_nodes BIGINT"
-    if not n:
-        empty = spark.createDataFrame([], schema)
-        for i in at:
-            write_ranking(empty.select("title", "rank"), f"{out}/iter{i}.out")
-        return empty
-    report = report_rows(ranks, at, factor)
+    report = report_rows(ranks, at, factor) if n else spark.createDataFrame([], schema)
     for i in at:
-        write_ranking(report.where(F.col("iteration") == i).select("title", "rank"), f"{out}/iter{i}.out")
+        path = f"{out}/iter{i}.out"
+        found = _files(spark, path)
+        if not found:
+            # beside what a stopped write left behind, if there is such a folder
+            path = path if found is None else f"{path}/attempt={uuid.uuid4().hex}"
+            write_ranking(report.where(F.col("iteration") == i).select("title", "rank"), path)
     return report
 
 
+def _files(spark: SparkSession, path: str) -> list[str] | None:
+    """The finished text files under ``path``; None if there is no such folder."""
+    try:
+        return spark.read.text(path).inputFiles()
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def rank_report_job(
     spark: SparkSession,
     input_path: str,
@@ -282,7 +293,8 @@ def resume_rank_job(
 ) -> DataFrame:
     """Continue a stopped :func:`rank_graph_job` from its last saved
     iteration (taken, with ``N``, from the run records, not recounted) and
-    publish the reports it had not written yet."""
+    publish the reports it had not written yet. A report that is complete
+    stays as it is."""
     out = output_dir.rstrip("/")
     # one record per saved iteration (a few rows): the latest names the state to resume from
     records = spark.read.parquet(f"{out}/runs").orderBy("iteration", "saved_at").collect()
@@ -302,7 +314,7 @@ def resume_rank_job(
         saved = spark.read.parquet(saved_at[done_at])
         start = ranks_from(graph, saved.select("title", "rank"))
         ranks = run_ranking(graph, max(at), damping, store, start=start, start_iteration=done_at, on_saved=record)
-        for i in range(1, done_at + 1):
+        for i in range(done_at + 1):
             ranks[i] = spark.read.parquet(saved_at[i])
     finally:
         graph.release()

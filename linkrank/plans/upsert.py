@@ -28,6 +28,18 @@ def _log(spark: SparkSession, table_dir: str) -> list:
         raise
 
 
+def _news(current: DataFrame, pages: DataFrame) -> bool:
+    """Whether any of ``pages`` is new or wins over its current version."""
+    order = F.struct("rev_ts", "rev_id", "exported_at")
+    known = current.select("page_id", order.alias("known"))
+    return not (
+        pages.groupBy("page_id").agg(F.max(order).alias("newest"))
+        .join(known, "page_id", "left")
+        .where(F.col("known").isNull() | (F.col("newest") > F.col("known")))
+        .isEmpty()
+    )
+
+
 def upsert_exports(spark: SparkSession, pages: DataFrame, table_dir: str) -> DataFrame:
     """Merge the exports of ``pages`` (one per ``exported_at``) in export
     order into ``table_dir`` and return the final current table.
@@ -35,7 +47,10 @@ def upsert_exports(spark: SparkSession, pages: DataFrame, table_dir: str) -> Dat
     After every merge the current table is written to
     ``version=<i>/attempt=<id>/`` and then a log record naming it to
     ``log/record=<id>/``. Run again after a stop, the job continues from the
-    last logged version; a half-written version is simply never named.
+    last logged version; a half-written version is simply never named. Rows
+    of exports merged before are merged once more, all together, if some came
+    late and win over the current ones: merging takes a maximum, so known rows
+    change nothing.
     Only the list of export times and the log reach the driver; every merge
     is one distributed aggregation over the previous version and the export.
     """
@@ -49,10 +64,12 @@ def upsert_exports(spark: SparkSession, pages: DataFrame, table_dir: str) -> Dat
     else:
         current, version = spark.createDataFrame([], _SCHEMA), 0
     attempt = uuid.uuid4().hex
-    for at in exports:
-        if at in done:
-            continue
-        merged = merge_export(current, pages.where(F.col("exported_at") == F.lit(at)))
+    again = [at for at in exports if at in done]
+    if again and not _news(current, pages.where(F.col("exported_at").isin(again))):
+        again = []
+    for merge in [again] * bool(again) + [[at] for at in exports if at not in done]:
+        at = merge[-1]
+        merged = merge_export(current, pages.where(F.col("exported_at").isin(merge)))
         path = f"{table_dir}/version={version}/attempt={attempt}"
         merged.select(*PAGE_COLUMNS).write.mode("errorifexists").parquet(path)
         spark.createDataFrame(

@@ -63,12 +63,11 @@ def ordered_ranking(ranking: DataFrame, partition_by: list[str] | None = None) -
 def write_ranking(ranking: DataFrame, path: str) -> None:
     """Publish ``(title, rank)`` as one ordered file of ``title<TAB>rank``.
 
-    The rows are range-partitioned and sorted in parallel; the sorted
-    partitions are then concatenated in order by a single writer, because the
-    published report is exactly one file.
+    The published report is exactly one file, so one task sorts and writes
+    it; an empty ranking gives an empty file.
     """
-    lines = ordered_ranking(ranking).select(ranking_line("title", "rank").alias("line"))
-    _write_lines(lines.coalesce(1), path)
+    ordered = ranking.repartition(1).sortWithinPartitions(F.desc("rank"), F.asc("title"))
+    _write_lines(ordered.select(ranking_line("title", "rank").alias("line")), path)
 
 
 def write_rankings_per_run(ranking: DataFrame, path: str, run: str = "run") -> None:

@@ -23,7 +23,8 @@ SCHEMAS = {
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``{folder}/{name}.parquet`` with its declared schema.
 
-    A table that scans as fewer splits than there are cores is spread over
-    all of them (see :func:`linkrank.session.spread`).
+    Page texts are costly to parse, so tables of them that scan as fewer splits
+    than there are cores are spread (see :func:`linkrank.session.spread`).
     """
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+    table = spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(table) if name in ("dump_records", "wiki_pages") else table

@@ -1,16 +1,20 @@
 """Whole jobs: files in, files out."""
 
+import datetime as dt
 import glob
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from linkrank.operators import extraction as ex
+from linkrank.operators import ranking as rank_operators
 from linkrank.operators.versions import latest_page_versions
 from linkrank.plans import extraction, ranking, states, upsert
-from linkrank.sources.tables import read_table
+from linkrank.plans.upsert import upsert_exports
+from linkrank.sources.tables import SCHEMAS, read_table
 from linkrank.sources.text import read_adjacency
-from linkrank.sources.xml import malformed_records, parse_pages, read_page_xml
+from linkrank.sources.xml import check_pages, malformed_records, parse_pages, read_page_xml
 
 
 def _dump_files(spark, records, path):
@@ -81,7 +85,7 @@ def test_dump_rank_report_job(spark, data_root, out_dir):
     got = report.collect()
     assert sorted((r.iteration, r.title) for r in got) == sorted((r.iteration, r.title) for r in expected)
     assert len(glob.glob(f"{out_dir}/e2e/rank/iter8.out/part-*")) == 1
-    assert len(glob.glob(f"{out_dir}/e2e/rank/state/iteration=*")) == 8
+    assert len(glob.glob(f"{out_dir}/e2e/rank/state/iteration=*")) == 9
 
 
 def test_upsert_in_export_order_equals_one_pass(spark, data_root, out_dir):
@@ -176,3 +180,84 @@ def test_command_line_upsert(spark, data_root, out_dir):
     assert main(["upsert", f"{data_root}/odd/wiki_pages.parquet", f"{out_dir}/current"]) == 0
     pages = read_table(spark, f"{data_root}/odd", "wiki_pages")
     assert spark.read.parquet(f"{out_dir}/current/log").count() == pages.select("exported_at").distinct().count()
+
+
+@pytest.mark.parametrize("split", ["7", "40", "1000000"])
+def test_scan_returns_every_page_of_odd_dump_files(spark, out_dir, split):
+    """Made-up dump files: joined dumps, a cut-off dump, one that ends right
+    after a page, and an end tag of the root inside a page."""
+    files = {
+        "joined": "<mediawiki><page>a</page></mediawiki><mediawiki><page>b</page>\n</mediawiki>",
+        "cut": "<mediawiki><page>c</page><page><title>d</title>\n",
+        "bare": "<mediawiki><page>é</page>",
+        "inside": "<page>e <!-- </mediawiki> --></page></mediawiki>",
+        "across": "<page>f <mediawiki><page>g</page> tail",
+        "none": "<mediawiki></mediawiki>",
+    }
+    folder = Path(out_dir) / "dumps"
+    folder.mkdir()
+    for name, text in files.items():
+        (folder / name).write_text(text, encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        got = sorted(r.xml for r in read_page_xml(spark, str(folder)).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == sorted(x for text in files.values() for x in _py_scan(text))
+
+
+def test_parser_takes_the_first_title_of_a_whole_page(spark):
+    """Made-up records, one per rule."""
+    body = "<revision><text>t</text></revision>"
+    records = {
+        f"<page><title>A</title><title>B</title>{body}</page>": (None, "A"),
+        f"<pages><title>A</title>{body}</pages>": ("not_xml", None),
+        f"<page><title>A</title>{body}</page>junk": ("not_xml", None),
+        f"<page><Title>A</Title>{body}</page>": ("no_title", None),
+        f"<page><Title>A</Title><title>B</title>{body}</page> \n": (None, "B"),
+    }
+    rows = check_pages(spark.createDataFrame([(x,) for x in records], "xml STRING")).collect()
+    assert {r.xml: (r.reason, r.title) for r in rows} == records
+
+
+def test_rows_that_arrive_late_for_a_merged_export_are_merged(spark, out_dir):
+    at, old, new = (dt.datetime(2024, 1, d) for d in (3, 1, 2))
+    first = [(1, 0, "A", None, 1, old, at, "x")]
+    schema = SCHEMAS["wiki_pages"]
+    upsert_exports(spark, spark.createDataFrame(first, schema), f"{out_dir}/t")
+    late = first + [(1, 0, "A", None, 2, new, at, "y"), (2, 0, "B", None, 3, old, at, "z")]
+    got = upsert_exports(spark, spark.createDataFrame(late, schema), f"{out_dir}/t")
+    assert sorted((r.page_id, r.text) for r in got.collect()) == [(1, "y"), (2, "z")]
+
+
+def test_a_job_stopped_between_its_reports_resumes(spark, out_dir, monkeypatch):
+    rows = spark.createDataFrame([("A", ["B"]), ("B", ["A"]), ("C", [])], "title STRING, links ARRAY<STRING>")
+    write, calls = ranking.write_ranking, []
+
+    def stop_at_second(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        write(*args)
+
+    monkeypatch.setattr(ranking, "write_ranking", stop_at_second)
+    with pytest.raises(RuntimeError):
+        ranking.rank_graph_job(spark, rows, f"{out_dir}/r", factor=0.5)
+    monkeypatch.setattr(ranking, "write_ranking", write)
+    resumed = ranking.resume_rank_job(spark, f"{out_dir}/r", factor=0.5)
+    for i in (1, 8):
+        lines = [r.value for r in spark.read.text(f"{out_dir}/r/iter{i}.out").collect()]
+        want = resumed.where(f"iteration = {i}").orderBy("rank", ascending=False).collect()
+        assert len(lines) == len(want) > 0
+
+
+def test_a_job_stopped_before_its_first_step_resumes(spark, out_dir, monkeypatch):
+    rows = spark.createDataFrame([("A", ["B"]), ("B", ["A"]), ("C", [])], "title STRING, links ARRAY<STRING>")
+    whole = ranking.rank_graph_job(spark, rows, f"{out_dir}/whole", factor=0.5)
+    with monkeypatch.context() as m:
+        m.setattr(rank_operators, "pagerank_step", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            ranking.rank_graph_job(spark, rows, f"{out_dir}/r", factor=0.5)
+    resumed = ranking.resume_rank_job(spark, f"{out_dir}/r", factor=0.5)
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, whole.collect()))
