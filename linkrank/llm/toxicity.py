@@ -23,7 +23,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.common import fold_of, labelled_ids
@@ -109,7 +109,10 @@ def learn_lexicon(docs: DataFrame, ids: np.ndarray, toxic: np.ndarray) -> dict[s
     bar = F.create_map(*[F.lit(x) for k, n in {-1: 1, **tried}.items() for x in (k, math.log(1 + n))])
     share = n_pos / (n_pos + n_neg)
     seen = F.col("pos") + F.col("neg")
-    part = lambda n, rate: F.when(n > 0, n * F.log(n / (seen * rate))).otherwise(0.0)
+
+    def part(n: Column, rate: float) -> Column:
+        return F.when(n > 0, n * F.log(n / (seen * rate))).otherwise(0.0)
+
     surprise = part(F.col("pos"), share) + part(F.col("neg"), 1 - share)
     odds = F.log((F.col("pos") + 0.5) / (n_pos + 1)) - F.log((F.col("neg") + 0.5) / (n_neg + 1))
     rows = counts.select("term", odds.alias("odds"), surprise.alias("surprise"), F.try_element_at(bar, kind).alias("bar"))
