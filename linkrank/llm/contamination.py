@@ -44,7 +44,7 @@ class WordHashes(dict):
     """64-bit hash of each word, kept for the words already seen."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 300_000:
             self.clear()
         found = self[word] = xxhash.xxh64_intdigest(word.encode())
         return found

@@ -12,6 +12,7 @@ import json
 import re
 import struct
 import unicodedata
+from itertools import islice
 
 import numpy as np
 import regex
@@ -25,8 +26,9 @@ WORD_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 CONTROL = re.compile(r"[\0\x1c-\x1f\x85]")
 # Letters whose lower case has a mark of its own or depends on their place.
 ODD_CASE = re.compile("[İΣ]")
-# Cached pieces (about 200 bytes each) before the cache starts anew.
-MAX_PIECES = 1_000_000
+# Cached pieces (about 200 bytes each) before the cache is cut back to those
+# met first, which are the frequent ones.
+MAX_PIECES, KEPT_PIECES = 500_000, 150_000
 
 _open: dict[str, CachedTokenizer] = {}
 
@@ -100,9 +102,9 @@ class CachedTokenizer:
         """Ids of a whole text; a null text counts as empty."""
         if not text:
             return np.empty(0, "<u4")
+        if len(self._ids) > MAX_PIECES:
+            self._ids = dict(islice(self._ids.items(), KEPT_PIECES))
         ids = self._ids
-        if len(ids) > MAX_PIECES:
-            ids.clear()
         # each space starts a pre-token together with the word after it
         if "\0" in text:
             return np.frombuffer(self._whole(text), "<u4")
