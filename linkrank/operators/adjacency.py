@@ -15,15 +15,14 @@ from pyspark.sql import functions as F
 
 
 def _distinct_versions(parsed: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per ``keys + title``: the smallest and largest row value and the line
-    count. One shuffle with map-side partial aggregation, so a title repeated
-    on a huge number of lines is combined before it is shuffled."""
-    value = F.struct(*values)
-    return parsed.groupBy(*keys, "title").agg(
-        F.min(value).alias("_lo"),
-        F.max(value).alias("_hi"),
-        F.count(F.lit(1)).alias("n_lines"),
-    )
+    """Per ``keys + title``: one of its row values, and whether all its lines
+    hold the same one. Lines are compared by two independent 64-bit hashes, so
+    each list is carried once. One shuffle with map-side partial aggregation:
+    a title repeated on a huge number of lines is combined before it moves."""
+    hashes = F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
+    hashed = parsed.select(*keys, "title", F.struct(*values).alias("_row"), hashes.alias("_hash"))
+    same = [F.min(f"_hash.{h}") == F.max(f"_hash.{h}") for h in "ab"]
+    return hashed.groupBy(*keys, "title").agg(F.any_value("_row").alias("_row"), (same[0] & same[1]).alias("_same"))
 
 
 def clean_rows(parsed: DataFrame, keys: Sequence[str] = (), values: Sequence[str] = ("links",)) -> DataFrame:
@@ -33,9 +32,7 @@ def clean_rows(parsed: DataFrame, keys: Sequence[str] = (), values: Sequence[str
     (``links`` for adjacency, ``rank`` and ``links`` for saved states).
     """
     v = _distinct_versions(parsed, keys, values)
-    return v.where(F.col("_lo").eqNullSafe(F.col("_hi"))).select(
-        *keys, "title", *[F.col("_lo")[c].alias(c) for c in values]
-    )
+    return v.where("_same").select(*keys, "title", *[F.col("_row")[c].alias(c) for c in values])
 
 
 def set_aside_titles(parsed: DataFrame, keys: Sequence[str] = (), values: Sequence[str] = ("links",)) -> DataFrame:

@@ -9,6 +9,8 @@ iteration always come from the run record, never from recounting lines.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,35 +71,38 @@ def resume_runs(
     damping: float = DAMPING,
     store: RankStore | None = None,
     chunk: int = LINKS_PER_CHUNK,
+    on_saved: Callable[[int, DataFrame], None] | None = None,
+    reached: tuple[int, DataFrame] | None = None,
 ) -> DataFrame:
     """Continue every run from its saved state to iteration ``target``.
 
-    All runs step together in one plan keyed by run; a run saved at
-    iteration ``i`` takes ``target - i`` steps and a run saved at ``target``
-    or later keeps its saved ranks. Returns ``(run, title, rank,
-    num_nodes)`` at ``target``; a target without a saved line and no steps
-    left has a null rank.
+    All runs step together in one plan keyed by run. The table saved for
+    iteration ``i`` holds each run at ``i``, or at the later iteration it came
+    with: a run joins in once the others have caught up with it. ``reached``,
+    an iteration and its saved table, continues a loop that was stopped.
+    Returns ``(run, title, rank, num_nodes)`` at ``target``; a target without a
+    saved line and no steps left has a null rank.
     """
-    rows = kept.join(
-        runs.select("run", "num_nodes", F.greatest(F.lit(target) - F.col("iteration"), F.lit(0)).alias("steps")),
-        "run",
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = rows.agg(F.max("steps"), F.sum(F.size("links"))).first()
-    max_steps, entries = sizes[0] or 0, sizes[1] or 0
-    parts = layout_partitions(kept.sparkSession, entries)
-    graph = prepare_graph(rows, "num_nodes", keys=RUN, chunk=chunk, extra=("steps",), partitions=parts)
+    rows = kept.join(runs.select("run", "num_nodes", F.col("iteration").alias("saved_at")), "run").persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    first, entries = rows.agg(F.min("saved_at"), F.sum(F.size("links"))).first()
+    first = target if first is None else min(first, target)
+    parts = layout_partitions(kept.sparkSession, entries or 0)
+    graph = prepare_graph(rows, "num_nodes", keys=RUN, chunk=chunk, extra=("saved_at",), partitions=parts)
     try:
-        start = ranks_from(graph, rows.select("run", "title", "rank"))
+        first, ranks = reached or (first, rows)
         done = run_ranking(
             graph,
-            max_steps,
+            target,
             damping,
             store,
-            start=start,
-            active=lambda s: F.col("steps") >= F.lit(s),
+            start=ranks_from(graph, ranks.select("run", "title", "rank")),
+            start_iteration=first,
+            active=lambda i: F.col("saved_at") < F.lit(i),
+            on_saved=on_saved,
         )
-        final = done[max_steps]
-        return final.select("run", "title", "rank", "num_nodes")
+        return done[target].select("run", "title", "rank", "num_nodes")
     finally:
         graph.release()
         rows.unpersist()

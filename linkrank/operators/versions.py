@@ -31,6 +31,25 @@ def latest_page_versions(pages: DataFrame) -> DataFrame:
 
 
 def merge_export(current: DataFrame, export: DataFrame) -> DataFrame:
-    """Upsert one export into the current table."""
-    cols = list(PAGE_COLUMNS)
-    return latest_page_versions(current.select(*cols).unionByName(export.select(*cols)))
+    """Upsert one export into the current table.
+
+    ``replaced`` counts, per page, the merges that put another row in place of
+    one the page already had.
+    """
+    order = F.struct("rev_ts", "rev_id", "exported_at")
+    row = F.struct(*[c for c in PAGE_COLUMNS if c != "page_id"])
+    both = current.select(*PAGE_COLUMNS, "replaced").unionByName(
+        export.select(*PAGE_COLUMNS, F.lit(None).cast("bigint").alias("replaced"))
+    )
+    merged = both.groupBy("page_id").agg(
+        F.max_by(row, order).alias("_row"),
+        F.max(order).alias("_new"),
+        F.max(F.when(F.col("replaced").isNotNull(), order)).alias("_old"),
+        F.max("replaced").alias("_replaced"),
+    )
+    another = F.coalesce(F.col("_new") > F.col("_old"), F.lit(False)).cast("bigint")
+    return merged.select(
+        "page_id",
+        *[F.col("_row")[c].alias(c) for c in PAGE_COLUMNS if c != "page_id"],
+        (F.coalesce("_replaced", F.lit(0)) + another).alias("replaced"),
+    )

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from linkrank import ITERATIONS, REPORT_FACTOR
 from linkrank.operators import adjacency as adj
 from linkrank.operators import extraction as ex
-from linkrank.operators import sketches, state, validation, versions
+from linkrank.operators import redirects, sketches, state, validation, versions
+from linkrank.operators.distances import click_distances as distances_from
 from linkrank.operators.ordering import positions
 from linkrank.plans import ranking as rk
+from linkrank.plans import upsert
 from linkrank.session import scratch_path
 from linkrank.sources import sinks
 from linkrank.sources.tables import read_table
-from linkrank.functions.lines import ranking_line
 from linkrank.sources.text import parse_adjacency, parse_link_records, parse_rank_state
 from linkrank.sources.xml import check_pages, malformed_records, parse_pages
 
@@ -83,6 +84,25 @@ def current_link_graph(spark: SparkSession, folder: str) -> DataFrame:
     return ex.build_link_graph(versions.latest_page_versions(_pages(spark, folder)))
 
 
+def upsert_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the exports one at a time into a current table and return it."""
+    return upsert.upsert_exports(spark, _pages(spark, folder), scratch_path(spark, "current-pages"))
+
+
+def link_graph_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Links that each export adds to the current link graph or removes."""
+    return upsert.link_graph_changes(spark, _pages(spark, folder), scratch_path(spark, "link-changes"))
+
+
+def redirect_resolved_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and ranks of the current pages, with redirects followed."""
+    graph = redirects.redirected_link_graph(versions.latest_page_versions(_pages(spark, folder)))
+    path = scratch_path(spark, "redirected-graph")
+    graph.write.parquet(path)
+    rows = spark.read.schema(rk.GRAPH_SCHEMA).parquet(path)
+    return rk.state_of(rk.pagerank(rows), rows).select("title", "links", "rank")
+
+
 def approx_distinct_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct link targets and exact occurrence count."""
     return sketches.approx_distinct(ex.wikilink_occurrences(_pages(spark, folder)))
@@ -274,6 +294,19 @@ def top_ranked_pages(spark: SparkSession, folder: str) -> DataFrame:
     return rk.top_ranked_pages(_kept(spark, folder))
 
 
+def click_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks from the most linked page to every vertex; null if out of reach."""
+    rows = _kept(spark, folder)
+    vertices = adj.degree_table(rows)
+    found = distances_from(rows, top_pages_by_in_degree(spark, folder).where("position = 1").select("title"))
+    return vertices.select("title").join(found, "title", "left")
+
+
+def resume_rank_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports of ranking jobs stopped after each iteration and resumed."""
+    return rk.stopped_and_resumed_reports(spark, _kept(spark, folder), scratch_path(spark, "resumed-jobs"))
+
+
 def rank_restart_equivalence(spark: SparkSession, folder: str) -> DataFrame:
     """Stop after each iteration, resume from the saved text state, compare."""
     return rk.restart_equivalence(_kept(spark, folder))
@@ -327,23 +360,28 @@ def resume_rank_report(spark: SparkSession, folder: str) -> DataFrame:
     return final.where(F.col("rank") >= F.lit(REPORT_FACTOR) / F.col("num_nodes")).select("run", "title", "rank")
 
 
-def _sorted_state(spark: SparkSession, folder: str) -> DataFrame:
+def _important_states(spark: SparkSession, folder: str) -> DataFrame:
     kept = _kept_states(spark, folder).join(_runs(spark, folder).select("run", "num_nodes"), "run")
-    important = kept.where(F.col("rank") >= F.lit(REPORT_FACTOR) / F.col("num_nodes")).select("run", "title", "rank")
-    return positions(important, ["run"], [F.desc("rank"), F.asc("title")])
+    return kept.where(F.col("rank") >= F.lit(REPORT_FACTOR) / F.col("num_nodes")).select("run", "title", "rank")
 
 
 def sort_rank_state(spark: SparkSession, folder: str) -> DataFrame:
     """Per run, saved rows at or above ``5/N`` with their place in rank order."""
-    return _sorted_state(spark, folder)
+    return positions(_important_states(spark, folder), ["run"], [F.desc("rank"), F.asc("title")])
 
 
 def write_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Write each run's ranking as one ordered file and return its lines."""
-    ranked = _sorted_state(spark, folder)
     path = scratch_path(spark, "rankings")
-    sinks.write_rankings_per_run(ranked.select("run", "title", "rank"), path)
-    return ranked.select("run", F.col("position").alias("line_no"), ranking_line("title", "rank").alias("line"))
+    sinks.write_rankings_per_run(_important_states(spark, folder), path, names=_runs(spark, folder))
+    # pieces of a file are ordered by their start, and lines come in order
+    lines = spark.read.schema("value STRING, run STRING").text(path).select(
+        "run",
+        F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    return positions(lines, ["run"], [F.asc("piece"), F.asc("place")], "line_no").select("run", "line_no", "line")
 
 
 def rank_state_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -205,6 +205,7 @@ def rank_graph_job(
     factor: float = REPORT_FACTOR,
     damping: float = DAMPING,
     run_name: str = "run",
+    stop_after: int | None = None,
 ) -> DataFrame:
     """Rank kept rows and publish everything under ``output_dir``:
 
@@ -217,7 +218,9 @@ def rank_graph_job(
     * ``iter<k>.out/`` - one report file per snapshot, ``title<TAB>rank``,
       rank descending then title.
 
-    Returns the report rows.
+    With ``stop_after`` the job ends once that iteration is saved and the
+    reports up to it are published; :func:`resume_rank_job` does the rest.
+    Returns the rows of the published reports.
     """
     out = output_dir.rstrip("/")
     rows.select("title", "links").write.mode("errorifexists").parquet(f"{out}/graph")
@@ -229,17 +232,21 @@ def rank_graph_job(
     def record(iteration: int, _ranks: DataFrame) -> None:
         _job_record(spark, out, run_name, n, iteration, store.location(iteration))
 
+    last = max(at) if stop_after is None else min(stop_after, max(at))
+    if n == 0:
+        _job_record(spark, out, run_name, 0, last, "")
+        return _publish_reports(spark, out, {}, at, factor, 0)
     graph = prepare_graph(graph_rows, n, partitions=layout_partitions(spark, entries))
     try:
-        ranks = run_ranking(graph, max(at), damping, store, on_saved=record) if n else {}
+        ranks = run_ranking(graph, last, damping, store, on_saved=record)
     finally:
         graph.release()
-    return _publish_reports(spark, out, ranks, at, factor, n)
+    return _publish_reports(spark, out, ranks, [i for i in at if i <= last], factor, n)
 
 
 def _publish_reports(spark, out, ranks, at, factor, n) -> DataFrame:
     schema = "iteration INT, title STRING, rank DOUBLE, num_nodes BIGINT"
-    report = report_rows(ranks, at, factor) if n else spark.createDataFrame([], schema)
+    report = report_rows(ranks, at, factor) if n and at else spark.createDataFrame([], schema)
     for i in at:
         path = f"{out}/iter{i}.out"
         found = _files(spark, path)
@@ -260,6 +267,34 @@ def _files(spark: SparkSession, path: str) -> list[str] | None:
         raise
 
 
+def published_reports(spark: SparkSession, output_dir: str, at: Sequence[int] = REPORT_ITERATIONS) -> DataFrame:
+    """The report files of a ranking job, read back with its count file:
+    ``(iteration, title, rank, num_nodes)``."""
+    out = output_dir.rstrip("/")
+    count = spark.read.text(f"{out}/num_nodes").select(F.col("value").cast("bigint").alias("num_nodes"))
+    field = F.split("value", "\t")
+    reports = [
+        spark.read.text(f"{out}/iter{i}.out").select(
+            F.lit(i).alias("iteration"), field[0].alias("title"), field[1].cast("double").alias("rank")
+        )
+        for i in at
+    ]
+    return _union(reports).join(count)
+
+
+def stopped_and_resumed_reports(spark: SparkSession, rows: DataFrame, output_dir: str, iterations: int = ITERATIONS) -> DataFrame:
+    """Run the ranking job once per iteration ``0..iterations``, each in its
+    own folder, stop it there and resume it from what it saved. Returns what
+    stands published then, with ``stopped_after``."""
+    reports = []
+    for k in range(iterations + 1):
+        out = f"{output_dir.rstrip('/')}/stopped_after={k}"
+        rank_graph_job(spark, rows, out, stop_after=k)
+        resume_rank_job(spark, out)
+        reports.append(published_reports(spark, out).select(F.lit(k).alias("stopped_after"), "*"))
+    return _union(reports)
+
+
 def rank_report_job(
     spark: SparkSession,
     input_path: str,
@@ -303,6 +338,8 @@ def resume_rank_job(
     saved_at = {r["iteration"]: r["state_path"] for r in records}
     last = records[-1]
     n, done_at, name = int(last["num_nodes"]), int(last["iteration"]), last["run"]
+    if n == 0:
+        return _publish_reports(spark, out, {}, at, factor, 0)
     graph_rows = spark.read.schema(GRAPH_SCHEMA).parquet(f"{out}/graph")
     store = FolderStore(spark, f"{out}/state", attempt=uuid.uuid4().hex)
     graph = prepare_graph(graph_rows, n, partitions=layout_partitions(spark, _size(graph_rows)[1]))

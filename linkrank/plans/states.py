@@ -8,6 +8,9 @@ the run records.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,27 +55,59 @@ def resume_runs_job(
 ) -> DataFrame:
     """Continue every saved run to iteration ``target``.
 
-    Each new iteration is saved under ``state/iteration=<k>/`` (all runs,
-    keyed by ``run``); the report of each run goes to
-    ``reports/run=<name>/`` as one ``title<TAB>rank`` file, rank descending.
-    Returns ``(run, title, rank)`` of the reported pages.
+    The ranks after iteration ``k`` are saved under ``state/iteration=<k>/``
+    (all runs, keyed by ``run``; one that was saved later still has its own
+    ranks), and then a record naming them under ``progress/``. Run again after
+    a stop, the job continues from the last record. The report of each run
+    goes to ``reports/attempt=<id>/run=<name>/`` as one ``title<TAB>rank``
+    file, rank descending, empty if no page is important; a last record names
+    the finished reports. Returns ``(run, title, rank)`` of the reported pages.
     """
     out = output_dir.rstrip("/")
     lines, runs = read_run_folder(spark, run_folder)
     kept = state.clean_states(parse_rank_state(lines))
-    final = state.resume_runs(kept, runs, target, damping, store=FolderStore(spark, f"{out}/state"))
+    store = FolderStore(spark, f"{out}/state", attempt=uuid.uuid4().hex)
+    # one short record per saved iteration
+    done = _progress(spark, out).where(F.col("state_path").isNotNull()).orderBy(F.desc("iteration")).head(1)
+    reached = (done[0]["iteration"], spark.read.parquet(done[0]["state_path"])) if done else None
+    final = state.resume_runs(
+        kept, runs, target, damping, store=store, reached=reached,
+        on_saved=lambda i, _: _record(spark, out, i, store.location(i), None),
+    )
     report = final.where(F.col("rank") >= F.lit(factor) / F.col("num_nodes")).select("run", "title", "rank")
-    write_rankings_per_run(report, f"{out}/reports")
+    if _progress(spark, out).where(F.col("report_path").isNotNull()).isEmpty():
+        path = f"{out}/reports/attempt={store.attempt}"
+        write_rankings_per_run(report, path, names=runs)
+        _record(spark, out, target, None, path)
     return report
 
 
+_PROGRESS = "iteration INT, state_path STRING, report_path STRING"
+
+
+def _progress(spark: SparkSession, out: str) -> DataFrame:
+    """What a job over saved runs has finished so far."""
+    try:
+        return spark.read.schema(_PROGRESS).parquet(f"{out}/progress")
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], _PROGRESS)
+        raise
+
+
+def _record(spark: SparkSession, out: str, iteration: int, state_path: str | None, report_path: str | None) -> None:
+    spark.createDataFrame([(iteration, state_path, report_path)], _PROGRESS).coalesce(1).write.parquet(
+        f"{out}/progress/record={uuid.uuid4().hex}"
+    )
+
+
 def sort_runs_job(spark: SparkSession, run_folder: str, output_dir: str, factor: float = REPORT_FACTOR) -> DataFrame:
     """Report each saved state as it is: rows at or above ``factor / N``,
     one ordered ``title<TAB>rank`` file per run under ``reports/``."""
     lines, runs = read_run_folder(spark, run_folder)
     kept = state.clean_states(parse_rank_state(lines)).join(runs.select("run", "num_nodes"), "run")
     report = kept.where(F.col("rank") >= F.lit(factor) / F.col("num_nodes")).select("run", "title", "rank")
-    write_rankings_per_run(report, f"{output_dir.rstrip('/')}/reports")
+    write_rankings_per_run(report, f"{output_dir.rstrip('/')}/reports", names=runs)
     return report
 
 

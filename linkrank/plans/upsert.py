@@ -1,4 +1,5 @@
-"""Upsert page exports into a current-pages table, one export at a time."""
+"""Upsert page exports into a current-pages table, one export at a time, and
+follow what each export changes in the link graph."""
 
 from __future__ import annotations
 
@@ -9,12 +10,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.versions import PAGE_COLUMNS, merge_export
+from linkrank.operators.extraction import clean_links
+from linkrank.operators.versions import merge_export
 
 _SCHEMA = (
     "page_id BIGINT, ns INT, title STRING, redirect_title STRING, rev_id BIGINT, "
-    "rev_ts TIMESTAMP, exported_at TIMESTAMP, text STRING"
+    "rev_ts TIMESTAMP, exported_at TIMESTAMP, text STRING, replaced BIGINT"
 )
+_LINK_SCHEMA = "src STRING, dst STRING"
+_CHANGE_SCHEMA = "exported_at TIMESTAMP, src STRING, dst STRING, change STRING"
 _LOG_SCHEMA = "version INT, exported_at TIMESTAMP, path STRING, written_at TIMESTAMP"
 
 
@@ -42,7 +46,8 @@ def _news(current: DataFrame, pages: DataFrame) -> bool:
 
 def upsert_exports(spark: SparkSession, pages: DataFrame, table_dir: str) -> DataFrame:
     """Merge the exports of ``pages`` (one per ``exported_at``) in export
-    order into ``table_dir`` and return the final current table.
+    order into ``table_dir`` and return the final current table: the columns
+    of ``pages`` and ``replaced``, how many merges replaced the page's row.
 
     After every merge the current table is written to
     ``version=<i>/attempt=<id>/`` and then a log record naming it to
@@ -71,10 +76,48 @@ def upsert_exports(spark: SparkSession, pages: DataFrame, table_dir: str) -> Dat
         at = merge[-1]
         merged = merge_export(current, pages.where(F.col("exported_at").isin(merge)))
         path = f"{table_dir}/version={version}/attempt={attempt}"
-        merged.select(*PAGE_COLUMNS).write.mode("errorifexists").parquet(path)
+        merged.write.mode("errorifexists").parquet(path)
         spark.createDataFrame(
             [(version, at, path, _dt.datetime.now(_dt.timezone.utc))], _LOG_SCHEMA
         ).coalesce(1).write.mode("errorifexists").parquet(f"{table_dir}/log/record={uuid.uuid4().hex}")
         current = spark.read.schema(_SCHEMA).parquet(path)
         version += 1
     return current
+
+
+def link_graph_changes(spark: SparkSession, pages: DataFrame, out_dir: str) -> DataFrame:
+    """The links that each export of ``pages`` adds to the current link graph
+    and removes from it: ``(exported_at, src, dst, change)``.
+
+    The exports are merged in order into ``pages/`` under the new folder
+    ``out_dir``. The clean links of each version of that table are written to
+    ``links/version=<i>/`` and compared with those of the version before, link
+    by link; what differs goes to ``changes/version=<i>/``.
+    """
+    out = out_dir.rstrip("/")
+    upsert_exports(spark, pages, f"{out}/pages")
+    before = spark.createDataFrame([], _LINK_SCHEMA)
+    changes = []
+    for merge in _log(spark, f"{out}/pages"):
+        links = f"{out}/links/version={merge['version']}"
+        clean_links(spark.read.schema(_SCHEMA).parquet(merge["path"])).write.mode("errorifexists").parquet(links)
+        after = spark.read.schema(_LINK_SCHEMA).parquet(links)
+        step = after.withColumn("step", F.lit(1)).unionByName(before.withColumn("step", F.lit(-1)))
+        changes.append(f"{out}/changes/version={merge['version']}")
+        (
+            step.groupBy("src", "dst")
+            .agg(F.sum("step").alias("step"))
+            .where(F.col("step") != 0)
+            .select(
+                F.lit(merge["exported_at"]).alias("exported_at"),
+                "src",
+                "dst",
+                F.when(F.col("step") > 0, F.lit("added")).otherwise(F.lit("removed")).alias("change"),
+            )
+            .write.mode("errorifexists")
+            .parquet(changes[-1])
+        )
+        before = after
+    if not changes:
+        return spark.createDataFrame([], _CHANGE_SCHEMA)
+    return spark.read.schema(_CHANGE_SCHEMA).parquet(*changes)

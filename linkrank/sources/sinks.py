@@ -7,6 +7,8 @@ not exist yet, so a rerun cannot destroy earlier output.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,11 +72,17 @@ def write_ranking(ranking: DataFrame, path: str) -> None:
     _write_lines(ordered.select(ranking_line("title", "rank").alias("line")), path)
 
 
-def write_rankings_per_run(ranking: DataFrame, path: str, run: str = "run") -> None:
+def _folder_name(value: str) -> str:
+    """A partition value as Spark spells it in a folder name."""
+    return re.sub(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", value)
+
+
+def write_rankings_per_run(ranking: DataFrame, path: str, run: str = "run", names: DataFrame | None = None) -> None:
     """One ordered ``title<TAB>rank`` file per run, in folders ``run=<name>``.
 
     Each run's rows go to one task (a run's report is one file), sorted there
-    by rank descending then title. A run whose report is empty gets no folder.
+    by rank descending then title. Runs that only ``names`` knows get an empty
+    file.
     """
     (
         ranking.repartition(run)
@@ -84,3 +92,7 @@ def write_rankings_per_run(ranking: DataFrame, path: str, run: str = "run") -> N
         .partitionBy(run)
         .text(path)
     )
+    if names is not None:
+        # one name per run without an important page
+        for (name,) in names.select(run).distinct().join(ranking.select(run), run, "left_anti").collect():
+            write_ranking(ranking.where(F.lit(False)).select("title", "rank"), f"{path}/{run}={_folder_name(name)}")

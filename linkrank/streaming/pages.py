@@ -7,11 +7,11 @@ ones land in the same exactly-once sink, in separate partition folders
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linkrank.functions.links import normalize_title
+from linkrank.functions.links import link_targets, normalize_title
 from linkrank.operators import extraction as ex
 from linkrank.sources.xml import check_pages
 from linkrank.streaming.files import SinkSpec, append_to_files
@@ -53,23 +53,25 @@ def passed_pages(spark: SparkSession, path: str) -> DataFrame:
 
 def link_record_rows(records: DataFrame) -> DataFrame:
     """Per arriving record: a vertex row for a titled page, one row per
-    link occurrence that is not a self-link, or a quarantine row."""
-    pages = validated_pages(records)
-    good = ex.drop_untitled(pages.where(F.col("kind") == GOOD))
-    vertices = good.select(
-        "record_id", "dump_file", F.lit(VERTEX).alias("kind"), normalize_title("title").alias("src"),
-        F.lit(None).cast("string").alias("dst"), F.lit(None).cast("string").alias("reason"),
-        F.lit(None).cast("string").alias("xml"),
-    )
-    links = ex.drop_self_links(ex.extract_links(ex.pages_with_text(good), keep=("record_id", "dump_file"))).select(
-        "record_id", "dump_file", F.lit(LINK).alias("kind"), "src", "dst",
-        F.lit(None).cast("string").alias("reason"), F.lit(None).cast("string").alias("xml"),
+    link occurrence that is not a self-link, or a quarantine row.
+
+    Each record is parsed once and gives an array of rows, which is exploded."""
+    src = normalize_title("title")
+
+    def row(kind: str, src: Column, dst: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), src.alias("src"), dst.alias("dst"))
+
+    none = F.lit(None).cast("string")
+    targets = F.transform(F.coalesce(link_targets("text"), F.array().cast("array<string>")), normalize_title)
+    links = F.transform(F.filter(targets, lambda dst: dst != src), lambda dst: row(LINK, src, dst))
+    rows = F.when(F.col("kind") == QUARANTINED, F.array(row(QUARANTINED, none, none))).when(
+        F.col("title") != "", F.concat(F.array(row(VERTEX, src, none)), links)
     )
-    bad = pages.where(F.col("kind") == QUARANTINED).select(
-        "record_id", "dump_file", "kind", F.lit(None).cast("string").alias("src"),
-        F.lit(None).cast("string").alias("dst"), "reason", "xml",
+    return (
+        validated_pages(records)
+        .select("record_id", "dump_file", "reason", "xml", F.explode(rows).alias("row"))
+        .select("record_id", "dump_file", "row.kind", "row.src", "row.dst", "reason", "xml")
     )
-    return vertices.unionByName(links).unionByName(bad)
 
 
 def start_link_records(records: DataFrame, spec: SinkSpec, **trigger) -> StreamingQuery:

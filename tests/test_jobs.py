@@ -114,7 +114,7 @@ def test_new_run_saved_then_resumed_equals_unbroken_report(spark, data_root, out
     assert got.keys() == {r.title for r in expected}
     for r in expected:
         assert got[r.title] == pytest.approx(r.rank, rel=1e-12)
-    files = glob.glob(f"{out_dir}/resumed/reports/run=r/part-*")
+    files = glob.glob(f"{out_dir}/resumed/reports/attempt=*/run=r/part-*")
     assert len(files) == 1
     ranks = [float(l.split("\t")[1]) for l in open(files[0], encoding="utf-8").read().splitlines()]
     assert ranks == sorted(ranks, reverse=True)
@@ -153,10 +153,11 @@ def test_command_line_runs_a_job(spark, data_root, out_dir):
     assert len(glob.glob(f"{out_dir}/out/iter8.out/part-*")) == 1
     assert main(["initial", f"{out_dir}/adj", f"{out_dir}/run0", "r"]) == 0
     assert main(["continue", f"{out_dir}/run0", f"{out_dir}/cont"]) == 0
-    assert len(glob.glob(f"{out_dir}/cont/reports/run=r/part-*")) == 1
+    assert len(glob.glob(f"{out_dir}/cont/reports/attempt=*/run=r/part-*")) == 1
     # at iteration 0 every rank is 1/N, below 5/N: the run's report is empty
     assert main(["report", f"{out_dir}/run0", f"{out_dir}/rep"]) == 0
-    assert glob.glob(f"{out_dir}/rep/reports/run=r/part-*") == []
+    reports = glob.glob(f"{out_dir}/rep/reports/run=r/part-*")
+    assert [Path(p).read_text() for p in reports] == [""]
 
 
 def test_scan_cut_off_records(spark, out_dir):
