@@ -34,11 +34,11 @@ def merge_export(current: DataFrame, export: DataFrame) -> DataFrame:
     """Upsert one export into the current table.
 
     ``replaced`` counts, per page, the merges that put another row in place of
-    one the page already had.
+    one the page already had; a table without such counts starts at 0.
     """
     order = F.struct("rev_ts", "rev_id", "exported_at")
     row = F.struct(*[c for c in PAGE_COLUMNS if c != "page_id"])
-    both = current.select(*PAGE_COLUMNS, "replaced").unionByName(
+    both = current.select(*PAGE_COLUMNS, F.coalesce("replaced", F.lit(0)).cast("bigint").alias("replaced")).unionByName(
         export.select(*PAGE_COLUMNS, F.lit(None).cast("bigint").alias("replaced"))
     )
     merged = both.groupBy("page_id").agg(

@@ -100,7 +100,7 @@ def test_upsert_in_export_order_equals_one_pass(spark, data_root, out_dir):
     final = upsert.upsert_exports(spark, pages, table)
     one = latest_page_versions(pages)
     key = lambda r: tuple(r)
-    assert sorted(map(key, final.collect())) == sorted(map(key, one.collect()))
+    assert sorted(map(key, final.drop("replaced").collect())) == sorted(map(key, one.collect()))
     assert spark.read.parquet(f"{table}/log").count() == len(times)
 
 
