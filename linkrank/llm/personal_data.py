@@ -8,8 +8,8 @@ expressions), a gazetteer of words that announce a secret, its surroundings,
 its mix of characters, and the shapes of harmless numbers. No labeler is
 trusted in advance: expectation-maximisation over the votes estimates how
 reliable each is and how likely each candidate is a secret, and these
-likelihoods train the final classifier, which looks at the form of the span
-and the word before it.
+likelihoods train the final classifier, which looks at the votes, the form of
+the span and the word before it.
 
 Only counts of equal vote and form patterns reach the driver; there are a few
 thousand of them whatever the size of the corpus. Null texts count as empty.
@@ -22,10 +22,11 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -96,6 +97,9 @@ CLASSES = re.compile(r"[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+")
 LABELERS = 5
 # Expected shares of a labeler's votes on true secrets; mirrored for the rest.
 PRIOR = {1: 0.3, 0: 0.65, -1: 0.05}
+# Before any vote, a candidate's odds of being a secret are never taken to be
+# lower: missing a secret costs more than replacing a harmless word.
+LEAST_ODDS = 0.1
 
 
 class Candidate(NamedTuple):
@@ -170,53 +174,75 @@ def vote_counts(docs: DataFrame) -> list[tuple[tuple[int, ...], tuple[str, ...],
 
 def estimate(votes: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
     """How likely each vote pattern means a secret, by expectation-maximisation
-    over the labelers' unknown reliabilities. It starts from the majority.
-
-    ``PRIOR`` says that votes are right more often than wrong; it weighs as
-    much as all the data, which keeps the two sides from trading places."""
-    prior = max(10.0, float(sum(votes.values())))
-    belief = {v: 1 / (1 + math.exp(-2.0 * sum(v))) for v in votes}
+    over the labelers' unknown reliabilities. It starts from the majority, and single votes are a tie.
+
+    ``PRIOR`` says that votes are right more often than wrong. On secrets it
+    weighs as much as all the data, which keeps the two sides from trading
+    places. On harmless words it weighs little: where they are many, a vote
+    that they hardly ever get is strong evidence, however rare secrets are.
+    Known shapes, the first labeler, are exact enough to stay rare on them."""
+    weights = max(10.0, float(sum(votes.values()))), 10.0
+    belief = {v: 1 / (1 + math.exp(-2.0 * (sum(v) - 1))) for v in votes}
     for _ in range(rounds):
         sides = []
-        for side in (1, 0):
+        for side, prior in zip((1, 0), weights):
             weight = {v: n * (belief[v] if side else 1 - belief[v]) for v, n in votes.items()}
             total = sum(weight.values())
             rate = [Counter() for _ in range(LABELERS)]
             for v, w in weight.items():
                 for i, vote in enumerate(v):
                     rate[i][vote] += w
-            sides.append((total, rate))
+            expected = {vote: PRIOR[vote if side else -vote] for vote in PRIOR}
+            sides.append((total, [{vote: math.log((r[vote] + prior * e) / (total + prior)) for vote, e in expected.items()} for r in rate]))
+        sides[1][1][0][1] = min(sides[1][1][0][1], math.log(PRIOR[-1]))
+        share = max(math.log((sides[0][0] + 1) / (sides[1][0] + 1)), math.log(LEAST_ODDS))
         for v in votes:
-            odds = math.log((sides[0][0] + 1) / (sides[1][0] + 1))
-            for i, vote in enumerate(v):
-                odds += math.log((sides[0][1][i][vote] + prior * PRIOR[vote]) / (sides[0][0] + prior))
-                odds -= math.log((sides[1][1][i][vote] + prior * PRIOR[-vote]) / (sides[1][0] + prior))
+            odds = share + sum(sides[0][1][i][vote] - sides[1][1][i][vote] for i, vote in enumerate(v))
             belief[v] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
     return belief
 
 
-def train(counts: list[tuple[tuple[int, ...], tuple[str, ...], int]], steps: int = 400) -> dict[str, float]:
-    """Logistic span classifier on the forms, fitted to the estimated
-    likelihoods. Its weights by feature; ``""`` is the intercept."""
+def features(votes: tuple[int, ...], form: tuple[str, ...]) -> tuple[str, ...]:
+    """What the classifier sees of a candidate; ``""`` is the intercept."""
+    return ("", *form, *(f"vote {i} {vote}" for i, vote in enumerate(votes)))
+
+
+def train(counts: list[tuple[tuple[int, ...], tuple[str, ...], int]], ridge: float = 0.01) -> dict[str, float]:
+    """Logistic span classifier on votes and forms, fitted to the estimated
+    likelihoods by Newton steps until it no longer improves. Its weights by
+    feature; ``ridge`` keeps them finite where a feature decides alone."""
+    if not counts:
+        return {"": -1.0}
     votes = Counter()
     for v, _, n in counts:
         votes[v] += n
     belief = estimate(votes)
-    forms = defaultdict(lambda: [0.0, 0.0])
-    for v, form, n in counts:
-        forms[form][0] += n
-        forms[form][1] += n * belief[v]
-    weights = defaultdict(float, {"": -1.0})
-    total = sum(n for n, _ in forms.values()) or 1.0
-    for _ in range(steps):
-        slope = defaultdict(float)
-        for form, (n, positive) in forms.items():
-            p = 1 / (1 + math.exp(-weights[""] - sum(weights[f] for f in form)))
-            for f in ("", *form):
-                slope[f] += (positive - n * p) / total
-        for f, s in slope.items():
-            weights[f] += 2.0 * s
-    return dict(weights)
+    places: dict[str, int] = {}
+    at = np.array([[places.setdefault(f, len(places)) for f in features(v, form)] for v, form, _ in counts])
+    n = np.array([n for *_, n in counts], float)
+    positive = n * np.array([belief[v] for v, *_ in counts])
+
+    def loss(weights: np.ndarray) -> float:
+        score = weights[at].sum(axis=1)
+        return float((n * np.logaddexp(0, score) - positive * score).sum() + ridge / 2 * (weights @ weights))
+
+    size = len(places)
+    weights = np.zeros(size)
+    now = loss(weights)
+    for _ in range(200):
+        p = 1 / (1 + np.exp(-weights[at].sum(axis=1)))
+        slope = np.bincount(at.ravel(), np.repeat(positive - n * p, at.shape[1]), size) - ridge * weights
+        curve = ridge * np.eye(size)
+        for i in range(at.shape[1]):
+            for j in range(at.shape[1]):
+                np.add.at(curve, (at[:, i], at[:, j]), n * p * (1 - p))
+        step = np.linalg.solve(curve, slope)
+        while (then := loss(weights + step)) > now and np.abs(step).max() > 1e-9:
+            step /= 2
+        if now - then <= 1e-9 * (1 + now):
+            break
+        weights, now = weights + step, then
+    return dict(zip(places, weights.tolist()))
 
 
 def find_spans(text: str, weights: dict[str, float]) -> tuple[list[Span], list[Span]]:
@@ -225,7 +251,7 @@ def find_spans(text: str, weights: dict[str, float]) -> tuple[list[Span], list[S
     more = [
         Span(c.start, c.end, c.kind)
         for c in candidates(text, base)
-        if weights.get("", -1.0) + sum(weights.get(f, 0.0) for f in c.form) > 0
+        if sum(weights.get(f, 0.0) for f in features(c.votes, c.form)) > 0
     ]
     return base, sorted([*base, *more], key=lambda s: (s.start, KINDS.index(s.kind))) if more else base
 
