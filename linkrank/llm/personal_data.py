@@ -3,9 +3,11 @@
 Four kinds are defined exactly by their patterns: e-mail and IP addresses,
 payment cards and phone numbers. Secrets such as passwords and access keys
 have no such definition, and the patterns miss numbers that run into each
-other. So every longer word with a digit outside those spans is a candidate, and several labelers vote on it: known shapes (regular
-expressions), a gazetteer of words that announce a secret, its surroundings,
-its mix of characters, and the shapes of harmless numbers. No labeler is
+other. So outside those spans every longer word with a digit is a candidate,
+and so is whatever is assigned to a name like ``password``. Several labelers
+vote on each: known shapes (regular expressions), a gazetteer of words that
+announce a secret, its surroundings, its mix of characters, the shapes of
+harmless numbers, and names that stand for nothing but secrets. No labeler is
 trusted in advance: expectation-maximisation over the votes estimates how
 reliable each is and how likely each candidate is a secret, and these
 likelihoods train the final classifier, which looks at the votes, the form of
@@ -93,8 +95,22 @@ HARMLESS = re.compile(r"v?[0-9]{1,10}([.,/-][0-9]+)*[%.!?]*|https?|.*(www\.|\.(c
 # Words that announce a secret when they stand shortly before it.
 GAZETTEER = ("password", "passwd", "pwd", "secret", "token", "apikey", "api_key", "key", "credential", "passphrase")
 ANNOUNCED = re.compile("|".join(GAZETTEER), re.I)
+# The end of a name that announces a secret ("key" also ends other words), and
+# names among them that stand for nothing else.
+NAME = re.compile(
+    r"(?:(?i:" + "|".join(w for w in GAZETTEER if w != "key") + r")|(?<![^\W\d_])(?i:key)|Key)"
+    r"(?:[sS]|[0-9_-][\w-]*)?[\s\"'`\]\\]*$"
+)
+ONLY_SECRETS = re.compile(r"passw|pwd|secret|api_?key|credential|passphrase", re.I)
+ASSIGN = re.compile(r"[=:]+>?")
+# What is assigned: all between quotes, or up to a space, a quote, a tag or the
+# next assignment.
+VALUE = re.compile(
+    r"[^\S\n]*\n?[^\S\n]*(?:\\?([\"'`])(?P<quoted>[^\n]{1,200}?)\\?\1"
+    r"|[\"'`]?(?P<bare>(?:[^\s\"'`<>,;&|]|[,;&|](?=[^\s\"'`<>])(?![\w-]{1,40}[=:]))+))"
+)
 CLASSES = re.compile(r"[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+")
-LABELERS = 5
+LABELERS = 6
 # Expected shares of a labeler's votes on true secrets; mirrored for the rest.
 PRIOR = {1: 0.3, 0: 0.65, -1: 0.05}
 # Before any vote, a candidate's odds of being a secret are never taken to be
@@ -110,33 +126,62 @@ class Candidate(NamedTuple):
     form: tuple[str, ...]
 
 
-def candidates(text: str, taken: list[Span]) -> Iterator[Candidate]:
-    """Words of 8 letters or more with a digit, outside the ``taken`` spans,
-    with each labeler's vote (1 secret, -1 harmless, 0 none) and their form."""
-    if not DIGIT.search(text):
-        return
-    last, busy = 0, iter([*taken, Span(len(text) + 1, len(text) + 1, "")])
-    span = next(busy)
-    for m in TOKEN.finditer(text):
+def assigned_values(text: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and name of what is assigned to a name that announces a
+    secret, whatever its length and characters."""
+    free = 0
+    for m in ASSIGN.finditer(text):
+        name = NAME.search(text, max(free, m.start() - 40), m.start()) if m.start() >= free else None
+        value = VALUE.match(text, m.end()) if name else None
+        if value:
+            group = "quoted" if value["quoted"] else "bare"
+            start, word = value.start(group), value[group]
+            if group == "bare":
+                word = word.rstrip(".!?,;:()[]{}")
+            if word.strip():
+                free = start + len(word)
+                yield start, free, name[0]
+
+
+def words(text: str) -> Iterator[tuple[int, int, str]]:
+    """Start, end and announcing name (or ``""``) of all words to vote on."""
+    values = [*assigned_values(text), (len(text) + 1, len(text) + 1, "")]
+    at = 0
+    for m in TOKEN.finditer(text) if DIGIT.search(text) else ():
         start, end = m.span()
         if end - start < 8 or not DIGIT.search(text, start, end):
             continue
-        while span.end <= start:
-            span = next(busy)
-        if span.start < end:
+        while values[at][1] <= start:
+            yield values[at]
+            at += 1
+        if end <= values[at][0]:
+            yield start, start + len(m[0].rstrip(".!?")), ""
+    yield from values[at:-1]
+
+
+def candidates(text: str, taken: list[Span]) -> Iterator[Candidate]:
+    """Words of 8 letters or more with a digit that touch no ``taken`` span,
+    and values of announcing names that are not inside one, with each labeler's
+    vote (1 secret, -1 harmless, 0 none) and their form."""
+    last, at = 0, 0
+    for start, end, name in words(text):
+        while at < len(taken) and taken[at].end <= start:
+            at += 1
+        if at < len(taken) and taken[at].start < end and (not name or taken[at].start <= start and end <= taken[at].end):
             continue
-        word, before = m[0].rstrip(".!?"), text[max(last, start - 24) : start]
+        word, before = text[start:end], text[max(0 if name else last, start - 24) : start]
         kind = "phone" if word[0] == "+" and "(" in word else "secret"
         if word.isascii() and word.isdigit() and 12 <= len(word) <= 19 and luhn(word):
             kind = "card"
         changes = len(CLASSES.findall(word))
-        assigned = before.rstrip(" \"'")[-1:] in ("=", ":") and before != ""
+        assigned = name or before.rstrip(" \"'")[-1:] in ("=", ":") and before != ""
         votes = (
             1 if kind != "secret" or SHAPES.fullmatch(word) else 0,
-            1 if ANNOUNCED.search(before) else 0,
+            1 if name or ANNOUNCED.search(before) else 0,
             1 if assigned else 0,
             1 if changes >= 5 else -1 if changes <= 2 and len(word) < 12 else 0,
             -1 if HARMLESS.fullmatch(word) else 0,
+            1 if ONLY_SECRETS.search(name) else 0,
         )
         cue = re.findall(r"[^\W\d_]+", before.lower())[-1:] or [""]
         form = (
@@ -147,7 +192,7 @@ def candidates(text: str, taken: list[Span]) -> Iterator[Candidate]:
             f"joined {before[-1:] if not before[-1:].isalnum() else ''}",
             f"cue {xxhash.xxh32_intdigest(cue[0].encode()) % 64}",
         )
-        yield Candidate(start, start + len(word), kind, votes, form)
+        yield Candidate(start, end, kind, votes, form)
         last = end
 
 
@@ -160,8 +205,7 @@ def vote_counts(docs: DataFrame) -> list[tuple[tuple[int, ...], tuple[str, ...],
         for batch in batches:
             for text in batch.column(0):
                 text = text.as_py() or ""
-                if DIGIT.search(text):
-                    counts.update((c.votes, c.form) for c in candidates(text, pattern_spans(text)))
+                counts.update((c.votes, c.form) for c in candidates(text, pattern_spans(text)))
         yield pa.RecordBatch.from_arrays(
             [pa.array([k[0] for k in counts], out[0].type), pa.array([k[1] for k in counts], out[1].type), pa.array(counts.values(), pa.int64())],
             schema=out,
@@ -180,7 +224,8 @@ def estimate(votes: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[
     weighs as much as all the data, which keeps the two sides from trading
     places. On harmless words it weighs little: where they are many, a vote
     that they hardly ever get is strong evidence, however rare secrets are.
-    Known shapes, the first labeler, are exact enough to stay rare on them."""
+    Known shapes, the first labeler, are exact enough to stay rare on them.
+    A labeler that does not vote says nothing either way."""
     weights = max(10.0, float(sum(votes.values()))), 10.0
     belief = {v: 1 / (1 + math.exp(-2.0 * (sum(v) - 1))) for v in votes}
     for _ in range(rounds):
@@ -197,7 +242,7 @@ def estimate(votes: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[
         sides[1][1][0][1] = min(sides[1][1][0][1], math.log(PRIOR[-1]))
         share = max(math.log((sides[0][0] + 1) / (sides[1][0] + 1)), math.log(LEAST_ODDS))
         for v in votes:
-            odds = share + sum(sides[0][1][i][vote] - sides[1][1][i][vote] for i, vote in enumerate(v))
+            odds = share + sum(sides[0][1][i][vote] - sides[1][1][i][vote] for i, vote in enumerate(v) if vote)
             belief[v] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
     return belief
 
