@@ -15,30 +15,50 @@ from linkrank.llm import contamination, packing, personal_data, quality, simhash
 from linkrank.llm.components import saved
 from linkrank.llm.queries import read, tokenizer_file
 
+ROW = "_row"
 
-def _only(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """``docs`` with (left_semi) or without (left_anti) the given ids, which
-    are written first: Spark then knows their size and sends them to the
-    documents if they are few. Columns and their order stay."""
-    ids = saved(ids.select("doc_id").where("doc_id IS NOT NULL").distinct(), "document-ids")
-    return docs.join(ids, "doc_id", how).select(docs.columns)
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key of its own for each row, as ids can be missing or
+    repeated. It is written, so that all later reads see the same keys."""
+    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "document-rows")
+
+
+def _by_key(rows: DataFrame) -> DataFrame:
+    """The texts of ``rows`` under their keys, as the operators take them."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents of ``rows`` but those with the given keys, which are
+    written first: Spark then knows their size and sends them to the documents
+    if they are few."""
+    keys = saved(keys.select(F.col("doc_id").alias(ROW)).distinct(), "rejected-rows")
+    return rows.join(keys, ROW, "left_anti").drop(ROW)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    found = quality.quality_rules(docs, read(spark, folder, "labels"))
-    return _only(docs, found.where(~F.col("kept")), "left_anti")
+    rows = _keyed(docs)
+    found = quality.quality_rules(rows, read(spark, folder, "labels"), judged=_by_key(rows))
+    return _without(rows, found.where(~F.col("kept")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    found = simhash.near_duplicates(docs, shingle=4, bits=4)
-    return _only(docs, found.where("doc_id <> component_id"), "left_anti")
+    """One document of each group of near copies: the one with the smallest
+    id, or any if none has one."""
+    rows = _keyed(docs)
+    found = simhash.near_duplicates(_by_key(rows), shingle=4, bits=4).select(F.col("doc_id").alias(ROW), "component_id")
+    found = saved(found.join(rows.select(ROW, "doc_id"), ROW), "copies")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
+    kept = found.groupBy("component_id").agg(first.alias(ROW))
+    return _without(rows, found.join(kept, ROW, "left_anti").select(F.col(ROW).alias("doc_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without passages of test items."""
-    return _only(docs, contamination.contaminated(docs, read(spark, folder, "benchmark")), "left_anti")
+    rows = _keyed(docs)
+    return _without(rows, contamination.contaminated(_by_key(rows), read(spark, folder, "benchmark")))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

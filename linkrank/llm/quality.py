@@ -111,9 +111,12 @@ def statistics(text: str | None) -> tuple[int, int, int, int, int]:
     return len(words), chars, symbols, len(lines) - len(set(lines)), repeated
 
 
-def quality_rules(docs: DataFrame, labels: DataFrame, trusted_limit: int = 20_000) -> DataFrame:
+def quality_rules(
+    docs: DataFrame, labels: DataFrame, trusted_limit: int = 20_000, judged: DataFrame | None = None
+) -> DataFrame:
     """Per document its statistics, ``base_failed``, the likelihood ``score``
-    (null without n-grams) and ``kept``."""
+    (null without n-grams) and ``kept``. Learns from ``docs`` and answers for
+    ``judged``, if given, whose doc_id need not be that of the labels."""
     trusted, _ = labelled_ids(labels, "quality", trusted_limit, F.col("quality") == 1)
     raw, target = ngram_counts(docs, trusted)
     ratios = log_ratios(raw, target).astype(np.float32) if target.sum() else np.zeros(BUCKETS, np.float32)
@@ -137,4 +140,4 @@ def quality_rules(docs: DataFrame, labels: DataFrame, trusted_limit: int = 20_00
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], schema=out)
 
     ddl = ", ".join(["doc_id BIGINT", *(f"{n} BIGINT" for n in names), "base_failed BOOLEAN, score DOUBLE, kept BOOLEAN"])
-    return docs.select("doc_id", "text").mapInArrow(run, ddl)
+    return (docs if judged is None else judged).select("doc_id", "text").mapInArrow(run, ddl)
