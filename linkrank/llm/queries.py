@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkrank.llm import (
     contamination,
@@ -18,6 +19,7 @@ from linkrank.llm import (
     personal_data,
     perspectives,
     quality,
+    repetition,
     simhash,
     token_index,
     toxicity,
@@ -97,3 +99,24 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages the URL rules allow."""
     rules = spark.createDataFrame(URL_RULES, "host STRING, path STRING, verdict STRING")
     return url_rules.judge_urls(read(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in ``docs`` (doc_id, text): how many each document
+    has, the one with the most periods, and checksums of all runs and of the
+    text without their repeats."""
+    found = repetition.collapse_runs(docs, shortest=24, times=3)
+    more = "b.length * a.period - a.length * b.period"
+    order = f"(a, b) -> CAST(signum(CASE WHEN {more} <> 0 THEN {more} WHEN a.start <> b.start THEN a.start - b.start ELSE a.period - b.period END) AS INT)"
+    most = F.get(F.expr(f"array_sort(runs, {order})"), 0)
+    lines = "array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')"
+    return found.withColumn("most", most).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.expr(lines), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
