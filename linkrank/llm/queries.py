@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from linkrank.llm import (
     contamination,
     language,
+    line_dedup,
     packing,
     personal_data,
     perspectives,
@@ -120,3 +121,10 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
         F.sha2(F.expr(lines), 256).alias("runs_sha256"),
         F.sha2("text", 256).alias("collapsed_sha256"),
     )
+
+
+def lines_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that at least 10 documents share: how
+    many it had and lost, and a checksum of the rest."""
+    found = line_dedup.drop_repeated_lines(read(spark, folder, "documents"), documents=10, letters=1)
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
