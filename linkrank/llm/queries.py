@@ -25,6 +25,7 @@ from linkrank.llm import (
     token_index,
     toxicity,
     url_rules,
+    whitening,
 )
 from linkrank.session import scratch_path
 
@@ -128,3 +129,26 @@ def lines_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     many it had and lost, and a checksum of the rest."""
     found = line_dedup.drop_repeated_lines(read(spark, folder, "documents"), documents=10, letters=1)
     return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(vectors: DataFrame) -> DataFrame:
+    """The first 32 whitened coordinates of each integer vector in ``vectors``
+    (vec_id, vector), with how the fit went and the vector's exact distance
+    from the mean."""
+    fitted = whitening.fit_whitening(vectors, components=32)
+    if fitted is None:
+        return vectors.sparkSession.createDataFrame(
+            [], "vec_id BIGINT, component INT, n BIGINT, deviation BIGINT, whitened DOUBLE, explained DOUBLE, identity_error DOUBLE"
+        )
+    found = whitening.whiten(vectors, fitted, "vec_id")
+    return found.select(
+        "vec_id", whitening.squared_deviation(F.col("vector"), fitted).alias("deviation"), F.posexplode("whitened").alias("place", "whitened")
+    ).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(fitted.explained.tolist()).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
