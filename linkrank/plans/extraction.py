@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import extraction as ex
-from linkrank.plans.ranking import rank_graph_job
+from linkrank.plans.ranking import GRAPH_SCHEMA, rank_graph_job
 from linkrank.sources.sinks import write_adjacency, write_link_records
 from linkrank.sources.text import read_link_records
 from linkrank.sources.xml import check_pages, read_page_xml
@@ -39,9 +39,12 @@ def quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def extract_link_graph_job(spark: SparkSession, dump_path: str | list[str], output_dir: str) -> DataFrame:
     """Dump files to the clean adjacency list, written to ``graph/`` as
-    ``title<TAB>link...`` lines (a page without links is its bare title)."""
+    ``title<TAB>link...`` lines (a page without links is its bare title), and
+    to ``rows/`` as a table, which also keeps titles with tabs or line breaks
+    apart. Returns that table."""
     out = output_dir.rstrip("/")
-    graph = ex.build_link_graph(stage_pages(spark, dump_path, out))
+    ex.build_link_graph(stage_pages(spark, dump_path, out)).write.mode("errorifexists").parquet(f"{out}/rows")
+    graph = spark.read.schema(GRAPH_SCHEMA).parquet(f"{out}/rows")
     write_adjacency(graph, f"{out}/graph")
     return graph
 
@@ -50,8 +53,7 @@ def extract_link_records_job(spark: SparkSession, dump_path: str | list[str], ou
     """Dump files to page and clean link records, written to ``records/``."""
     out = output_dir.rstrip("/")
     pages = stage_pages(spark, dump_path, out)
-    vertices = ex.page_vertices(pages)
-    records = ex.link_records(vertices, ex.clean_links_of(ex.wikilink_occurrences(pages), vertices))
+    records = ex.link_records(ex.page_vertices(pages), ex.clean_links(pages))
     write_link_records(records, f"{out}/records")
     return records
 
@@ -69,8 +71,4 @@ def dump_rank_report_job(
     """End to end: dump files to the graph (``extract/``) and its ranking
     (``rank/``: count, saved iterations, reports)."""
     out = output_dir.rstrip("/")
-    extract_link_graph_job(spark, dump_path, f"{out}/extract")
-    from linkrank.sources.text import read_adjacency
-
-    rows = read_adjacency(spark, f"{out}/extract/graph")
-    return rank_graph_job(spark, rows, f"{out}/rank", at)
+    return rank_graph_job(spark, extract_link_graph_job(spark, dump_path, f"{out}/extract"), f"{out}/rank", at)

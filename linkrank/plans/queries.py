@@ -112,7 +112,7 @@ def approx_in_degree_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quantiles of in-degree in the clean link graph."""
     pages = _pages(spark, folder)
     vertices = ex.page_vertices(pages)
-    links = ex.clean_links_of(ex.wikilink_occurrences(pages), vertices)
+    links = ex.clean_links(pages)
     indeg = links.groupBy(F.col("dst").alias("title")).agg(F.count(F.lit(1)).alias("in_degree"))
     every = vertices.join(indeg, "title", "left").select(F.coalesce("in_degree", F.lit(0)).alias("in_degree"))
     return sketches.approx_quantiles(every, "in_degree")
@@ -436,8 +436,7 @@ def extract_link_graph(spark: SparkSession, folder: str) -> DataFrame:
 def extract_link_records(spark: SparkSession, folder: str) -> DataFrame:
     """Dump records to page records and clean link records."""
     pages = _parsed_once(spark, folder)
-    vertices = ex.page_vertices(pages)
-    return ex.link_records(vertices, ex.clean_links_of(ex.wikilink_occurrences(pages), vertices))
+    return ex.link_records(ex.page_vertices(pages), ex.clean_links(pages))
 
 
 def dump_rank_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,6 +84,6 @@ def current_link_records(spark: SparkSession, path: str) -> DataFrame:
     """Link records of everything committed so far: one row per vertex
     (``dst`` null) and one per distinct link whose target page has arrived."""
     rows = spark.read.parquet(path)
-    vertices = rows.where(F.col("kind") == VERTEX).select(F.col("src").alias("title")).distinct()
+    titles = rows.where(F.col("kind") == VERTEX).select(F.col("src").alias("title"))
     links = rows.where(F.col("kind") == LINK).select("src", "dst")
-    return ex.link_records(vertices, ex.drop_red_links(ex.distinct_links(links), vertices))
+    return ex.link_records(titles.distinct(), ex.clean_links_of(links, titles))

@@ -1,7 +1,9 @@
 """Whole jobs: files in, files out."""
 
+import bz2
 import datetime as dt
 import glob
+import gzip
 from pathlib import Path
 
 import pytest
@@ -208,6 +210,49 @@ def test_scan_returns_every_page_of_odd_dump_files(spark, out_dir, split):
     assert got == sorted(x for text in files.values() for x in _py_scan(text))
 
 
+@pytest.mark.parametrize("ending", ["", "\n", "\n</mediawiki>\n", "<page><title>cut off", "<page><title>cut off\n"])
+def test_scan_of_compressed_dumps(spark, out_dir, ending):
+    """Made-up dumps, plain and compressed, read after the split size changed."""
+    pages = [f"<page>\n<title>{i}</title>\n</page>" for i in range(400)]
+    text = ("<mediawiki>\n" + "\n".join(pages) + ending).encode()
+    (Path(out_dir) / "a.xml").write_bytes(text)
+    (Path(out_dir) / "b.xml.gz").write_bytes(gzip.compress(text))
+    (Path(out_dir) / "c.xml.bz2").write_bytes(bz2.compress(text))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        found = read_page_xml(spark, out_dir)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(r.xml for r in found.collect()) == sorted(3 * pages)
+
+
+def test_parser_reads_comments_and_cdata(spark):
+    """Made-up records, one per rule."""
+    body = "<title>A</title><revision><text>{}</text></revision>"
+    records = {
+        f"<!-- <page> --><page>{body.format('x')}</page>": (None, "x"),
+        f"<?xml version='1.0'?>\n<!-- a - b -->\n<page>{body.format('x')}</page>\n<!-- end -->": (None, "x"),
+        f"<page>{body.format('a<!-- </page> -->b')}</page>": (None, "ab"),
+        f"<page><Title>B</Title>{body.format(' <![CDATA[<Title>&amp;</page>]]> ')}</page>": (None, " <Title>&amp;</page> "),
+        f"<page>{body.format('a<!-- b -- c -->')}</page>": ("not_xml", None),
+        f"<page>{body.format('x')}</page><!-- b -- c -->": ("not_xml", None),
+        f"<page>{body.format('x')}</page><!-- no end": ("not_xml", None),
+        f"<page>{body.format('x')}</page><![CDATA[x]]>": ("not_xml", None),
+        f"<page>{body.format('x')}</page><page/>": ("not_xml", None),
+    }
+    rows = check_pages(spark.createDataFrame([(x,) for x in records], "xml STRING")).collect()
+    assert {r.xml: (r.reason, r.text) for r in rows} == records
+
+
+def test_end_to_end_job_keeps_titles_with_tabs_apart(spark, out_dir):
+    """Made-up pages: a title with a tab is one page, not a page and a link."""
+    page = "<page><title>{}</title><revision><text>{}</text></revision></page>\n"
+    (Path(out_dir) / "dump.xml").write_text("<mediawiki>" + page.format("a&#9;b", "[[c]]") + page.format("c", ""))
+    extraction.dump_rank_report_job(spark, f"{out_dir}/dump.xml", f"{out_dir}/out")
+    assert spark.read.text(f"{out_dir}/out/rank/num_nodes").first()[0] == "2"
+
+
 def test_parser_takes_the_first_title_of_a_whole_page(spark):
     """Made-up records, one per rule."""
     body = "<revision><text>t</text></revision>"
