@@ -19,14 +19,16 @@ ROW = "_row"
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key of its own for each row, as ids can be missing or
-    repeated. It is written, so that all later reads see the same keys."""
-    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()), "document-rows")
+    """Each row of ``docs`` as ``doc``, with a key of its own, as ids can be
+    missing or repeated. It is written, so that all later reads see the same
+    keys."""
+    key = F.monotonically_increasing_id().alias(ROW)
+    return saved(docs.select(key, F.struct("*").alias("doc")), "document-rows")
 
 
 def _by_key(rows: DataFrame) -> DataFrame:
     """The texts of ``rows`` under their keys, as the operators take them."""
-    return rows.select(F.col(ROW).alias("doc_id"), "text")
+    return rows.select(F.col(ROW).alias("doc_id"), "doc.text")
 
 
 def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -34,13 +36,13 @@ def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     written first: Spark then knows their size and sends them to the documents
     if they are few."""
     keys = saved(keys.select(F.col("doc_id").alias(ROW)).distinct(), "rejected-rows")
-    return rows.join(keys, ROW, "left_anti").drop(ROW)
+    return rows.join(keys, ROW, "left_anti").select("doc.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep."""
     rows = _keyed(docs)
-    found = quality.quality_rules(rows, read(spark, folder, "labels"), judged=_by_key(rows))
+    found = quality.quality_rules(rows.select("doc.*"), read(spark, folder, "labels"), judged=_by_key(rows))
     return _without(rows, found.where(~F.col("kept")))
 
 
@@ -49,7 +51,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     id, or any if none has one."""
     rows = _keyed(docs)
     found = simhash.near_duplicates(_by_key(rows), shingle=4, bits=4).select(F.col("doc_id").alias(ROW), "component_id")
-    found = saved(found.join(rows.select(ROW, "doc_id"), ROW), "copies")
+    found = saved(found.join(rows.select(ROW, "doc.doc_id"), ROW), "copies")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
     kept = found.groupBy("component_id").agg(first.alias(ROW))
     return _without(rows, found.join(kept, ROW, "left_anti").select(F.col(ROW).alias("doc_id")))

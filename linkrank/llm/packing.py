@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkrank.llm.components import saved
 from linkrank.llm.tokens import tokenizer
 
 PIECE = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT, ids BINARY"
@@ -121,4 +122,9 @@ def pack_documents(
     found = pieces(docs, tokenizer_file, end_id, capacity)
     letters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     tasks = 1 + letters // LETTERS_PER_TASK
-    return pack(found if with_ids else found.drop("ids"), capacity, tasks)
+    if not with_ids:
+        return pack(found.drop("ids"), capacity, tasks)
+    # pieces are placed by their length alone; their ids wait in a table
+    found = saved(found.withColumn("key", F.monotonically_increasing_id()), "pieces")
+    places = saved(pack(found.drop("ids"), capacity, tasks).select("key", "sequence_id", "offset"), "places")
+    return found.join(places, "key").drop("key")

@@ -26,9 +26,9 @@ WORD_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 CONTROL = re.compile(r"[\0\x1c-\x1f\x85]")
 # Letters whose lower case has a mark of its own or depends on their place.
 ODD_CASE = re.compile("[İΣ]")
-# Cached pieces (about 200 bytes each) before the cache is cut back to those
-# met first, which are the frequent ones.
-MAX_PIECES, KEPT_PIECES = 500_000, 150_000
+# Cached pieces (at most about 300 bytes each) before the cache is cut back to
+# those met first, which are the frequent ones. Longer pieces are not cached.
+MAX_PIECES, KEPT_PIECES, MAX_LETTERS = 500_000, 150_000, 40
 
 _open: dict[str, CachedTokenizer] = {}
 
@@ -48,6 +48,19 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+# Characters met so far that ``long_known`` finds so.
+_known: set[str] = set()
+
+
+def long_known(text: str) -> bool:
+    """Whether Unicode has classed all characters as it does now since version
+    3.2; the tables of tokenizers and of Python differ in newer ones."""
+    if not _known.issuperset(text):
+        _known.update(c for c in text if unicodedata.category(c) == unicodedata.ucd_3_2_0.category(c) != "Cn")
+        return _known.issuperset(text)
+    return True
+
+
 class CachedTokenizer:
     """Encodes texts to little-endian unsigned 32-bit ids."""
 
@@ -75,6 +88,8 @@ class CachedTokenizer:
             return b""
         if CONTROL.search(chunk) or not self._lower and (chunk == " " or chunk[0] == " " and chunk[1].isspace()):
             return None
+        if not chunk.isascii() and not long_known(chunk):
+            return self._whole(chunk)
         text = chunk
         if self._lower:
             if ODD_CASE.search(chunk):
@@ -86,7 +101,9 @@ class CachedTokenizer:
         for piece in self._split(text):
             ids = self._ids.get(piece)
             if ids is None:
-                ids = self._ids[piece] = self._piece(piece)
+                ids = self._piece(piece)
+                if len(piece) <= MAX_LETTERS:
+                    self._ids[piece] = ids
             found.append(ids)
         return b"".join(found)
 
@@ -119,6 +136,7 @@ class CachedTokenizer:
                         known = self._chunk(chunk)
                         if known is None:
                             return np.frombuffer(self._whole(text), "<u4")
-                        ids[chunk] = known
+                        if len(chunk) <= MAX_LETTERS:
+                            ids[chunk] = known
                     found[i] = known
         return np.frombuffer(b"".join(found), "<u4")
