@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkrank.llm.components import saved
 from linkrank.llm.tokens import tokenizer
 
 PIECE = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT, ids BINARY"
@@ -94,20 +93,20 @@ def pack(found: DataFrame, capacity: int, tasks: int) -> DataFrame:
     ``tasks`` is the number of independent packings; each leaves a few
     sequences partly filled, so it should grow with the data, not with cores.
     """
-    places = [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())]
+    place = T.StructType([T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(place)
+    def placed(lengths: Iterator[pa.Array]) -> Iterator[pa.Array]:
         first, packing = TaskContext.get().partitionId() << 40, SumOfSquares(capacity)
-        for batch in batches:
-            placed = [packing.place(n) for n in batch.column("length").to_pylist()]
-            more = [pa.array([first + s for s, _ in placed], pa.int64()), pa.array([o for _, o in placed], pa.int64())]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, *more], names=[*batch.schema.names, "sequence_id", "offset"]
-            )
+        for column in lengths:
+            found = [packing.place(n) for n in column.to_pylist()]
+            columns = [pa.array([first + s for s, _ in found], pa.int64()), pa.array([o for _, o in found], pa.int64())]
+            yield pa.StructArray.from_arrays(columns, ["sequence_id", "offset"])
 
     dealt = found.repartition(tasks, F.xxhash64("doc_id", "start", "ids_crc32"))
     ordered = dealt.sortWithinPartitions(F.desc("length"), "doc_id", "piece", "ids_crc32")
-    return ordered.mapInArrow(run, T.StructType([*found.schema.fields, *places]))
+    # only the lengths go to Python, one after the other; ids stay where they are
+    return ordered.withColumn("place", placed.asNondeterministic()("length")).select(*found.columns, "place.*")
 
 
 def pack_documents(
@@ -122,9 +121,4 @@ def pack_documents(
     found = pieces(docs, tokenizer_file, end_id, capacity)
     letters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     tasks = 1 + letters // LETTERS_PER_TASK
-    if not with_ids:
-        return pack(found.drop("ids"), capacity, tasks)
-    # pieces are placed by their length alone; their ids wait in a table
-    found = saved(found.withColumn("key", F.monotonically_increasing_id()), "pieces")
-    places = saved(pack(found.drop("ids"), capacity, tasks).select("key", "sequence_id", "offset"), "places")
-    return found.join(places, "key").drop("key")
+    return pack(found if with_ids else found.drop("ids"), capacity, tasks)
