@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from linkrank import ITERATIONS, REPORT_FACTOR
 from linkrank.operators import adjacency as adj
 from linkrank.operators import extraction as ex
-from linkrank.operators import redirects, sketches, state, validation, versions
+from linkrank.operators import redirects, similar, sketches, state, surroundings, validation, versions
 from linkrank.operators.distances import click_distances as distances_from
 from linkrank.operators.ordering import positions
+from linkrank.operators.saving import saved
 from linkrank.plans import ranking as rk
 from linkrank.plans import upsert
 from linkrank.session import scratch_path
@@ -59,6 +60,14 @@ def red_link_targets(spark: SparkSession, folder: str) -> DataFrame:
     return ex.red_link_targets_of(ex.wikilink_occurrences(pages), ex.page_titles(pages))
 
 
+def near_miss_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Link targets that miss a page's title by one typing slip, with that page."""
+    pages = _pages(spark, folder)
+    wanted = saved(ex.red_link_targets_of(ex.wikilink_occurrences(pages), ex.page_titles(pages)), "red-links")
+    found = similar.one_edit_apart(wanted.select("target", "sources"), saved(ex.page_vertices(pages), "titles"), "target", "title")
+    return found.select("target", "title", "sources")
+
+
 def backlinks(spark: SparkSession, folder: str) -> DataFrame:
     """For each linked page, the sorted distinct pages linking to it."""
     return ex.backlinks_of(ex.clean_links(_pages(spark, folder)))
@@ -94,6 +103,11 @@ def link_graph_changes(spark: SparkSession, folder: str) -> DataFrame:
     return upsert.link_graph_changes(spark, _pages(spark, folder), scratch_path(spark, "link-changes"))
 
 
+def refresh_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranks of all pages after each export, continued from those before."""
+    return upsert.refresh_ranks(spark, _pages(spark, folder), scratch_path(spark, "refreshed-ranks"))
+
+
 def redirect_resolved_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Links and ranks of the current pages, with redirects followed."""
     graph = redirects.redirected_link_graph(versions.latest_page_versions(_pages(spark, folder)))
@@ -302,6 +316,43 @@ def click_distances(spark: SparkSession, folder: str) -> DataFrame:
     return vertices.select("title").join(found, "title", "left")
 
 
+def _kept_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept rows, cleaned once for jobs that read them many times."""
+    return saved(_kept(spark, folder), "kept-rows")
+
+
+def page_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely the neighbours of each page are linked among themselves."""
+    return surroundings.page_triangles(_kept_once(spark, folder))
+
+
+def core_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep each page lies in the densely linked core."""
+    return surroundings.core_pages(_kept_once(spark, folder))
+
+
+def pages_within_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """About how many pages can be reached from each page in three clicks."""
+    return surroundings.pages_within_clicks(_kept_once(spark, folder), clicks=3)
+
+
+def hubs_and_authorities(spark: SparkSession, folder: str) -> DataFrame:
+    """Hub and authority score of each page after 8 rounds."""
+    return surroundings.hubs_and_authorities(_kept_once(spark, folder), rounds=8)
+
+
+def related_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of pages that mostly the same pages link to."""
+    return similar.related_pages(_kept_once(spark, folder))
+
+
+def start_page_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages matter most as seen from each of the 25 most linked pages."""
+    rows = _kept_once(spark, folder)
+    starts = adj.top_by(adj.degree_table(rows).select("title", "in_sources"), "in_sources", 25)
+    return rk.start_page_reports(spark, rows, starts, scratch_path(spark, "start-page-reports"))
+
+
 def resume_rank_job(spark: SparkSession, folder: str) -> DataFrame:
     """Reports of ranking jobs stopped after each iteration and resumed."""
     return rk.stopped_and_resumed_reports(spark, _kept(spark, folder), scratch_path(spark, "resumed-jobs"))

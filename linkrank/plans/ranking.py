@@ -25,13 +25,16 @@ from linkrank.operators.ranking import (
     FolderStore,
     RankGraph,
     RankStore,
+    initial_ranks,
+    pagerank_step,
     prepare_graph,
     ranks_from,
     report_rows,
     run_ranking,
     snapshots,
 )
-from linkrank.session import layout_partitions
+from linkrank.operators.saving import saved
+from linkrank.session import layout_partitions, shuffling_into
 from linkrank.sources.sinks import rank_state_lines, write_node_count, write_ranking
 from linkrank.sources.text import parse_adjacency
 
@@ -90,6 +93,69 @@ def pagerank(rows: DataFrame, iterations: int = ITERATIONS, damping: float = DAM
     return rank_rows(rows, iterations, damping).at(iterations)
 
 
+# Steps that one plan holds before their ranks are saved and compared.
+STEPS_AT_ONCE = 5
+
+
+def settled_ranks(
+    rows: DataFrame, start: DataFrame | None = None, tolerance: float = 1e-3, damping: float = DAMPING
+) -> DataFrame:
+    """``(title, rank)`` within ``tolerance`` (relative) of the ranks that
+    endless iteration gives, from ``start`` (title, rank) or ``1/N``.
+
+    The ranks sought add up what each page gets from itself, ``(1 - d)/N``, along
+    all paths. So if no rank moves by more than ``tolerance`` times that in a
+    number of steps, none is further than ``tolerance`` times itself from its end.
+    """
+    spark = rows.sparkSession
+    n, entries = _size(rows)
+    if n == 0:
+        return rows.select("title", F.lit(0.0).alias("rank"))
+    graph = prepare_graph(rows, n, partitions=layout_partitions(spark, entries))
+    store, least = FolderStore.scratch(spark), (1 - damping) / n
+    try:
+        with shuffling_into(spark, graph.partitions):
+            ranks = initial_ranks(graph) if start is None else ranks_from(graph, start).fillna(least, ["rank"])
+            ranks, steps, moved = store.save(ranks, 0), 0, True
+            while moved:
+                after = ranks
+                for _ in range(STEPS_AT_ONCE):
+                    after = pagerank_step(graph, after, damping)
+                steps += STEPS_AT_ONCE
+                after = store.save(after, steps)
+                change = F.abs(F.col("rank") - F.col("before"))
+                both = after.join(ranks.select("title", F.col("rank").alias("before")), "title")
+                moved = not both.where(change > tolerance * least).isEmpty()
+                ranks = after
+    finally:
+        graph.release()
+    return ranks.select("title", "rank")
+
+
+def start_page_ranks(rows: DataFrame, starts: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
+    """``(start, title, rank)``: one ranking for each of ``starts`` (title), whose
+    random surfer sets out there and returns there. Pages without rank are left
+    out, so each ranking only holds what its start has reached so far."""
+    links = saved(rows.select(F.col("title").alias("src"), F.size("links").alias("deg"), F.explode("links").alias("dst")), "links")
+    begin = saved(starts.select(F.col("title").alias("start"), "title", F.lit(1.0).alias("rank")), "starts")
+    ranks = begin
+    for _ in range(iterations):
+        sent = links.join(ranks.withColumnRenamed("title", "src"), "src")
+        arrived = sent.select("start", F.col("dst").alias("title"), (F.lit(damping) * F.col("rank") / F.col("deg")).alias("rank"))
+        back = begin.withColumn("rank", F.lit(1 - damping))
+        ranks = saved(arrived.union(back).groupBy("start", "title").agg(F.sum("rank").alias("rank")), "start-ranks")
+    return ranks
+
+
+def start_page_reports(spark: SparkSession, rows: DataFrame, starts: DataFrame, output_dir: str, factor: float = REPORT_FACTOR) -> DataFrame:
+    """Write one report per start page under ``output_dir``, pages with rank at
+    least ``factor / N`` and the highest first, and return all their rows."""
+    important = start_page_ranks(rows, starts).where(F.col("rank") >= F.lit(factor) / F.lit(max(rows.count(), 1)))
+    reports = important.withColumn("report", F.sha2("start", 256)).repartition("report")
+    reports.sortWithinPartitions("report", F.desc("rank"), "title").write.partitionBy("report").parquet(output_dir)
+    return spark.read.schema("start STRING, title STRING, rank DOUBLE, report STRING").parquet(output_dir).drop("report")
+
+
 def rank_snapshots(
     rows: DataFrame, at: Sequence[int] = REPORT_ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:

@@ -1,5 +1,5 @@
 """Upsert page exports into a current-pages table, one export at a time, and
-follow what each export changes in the link graph."""
+follow what each export changes in the link graph and its ranks."""
 
 from __future__ import annotations
 
@@ -10,8 +10,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.extraction import clean_links
+from linkrank.operators.extraction import build_link_graph, clean_links
 from linkrank.operators.versions import merge_export
+from linkrank.plans.ranking import GRAPH_SCHEMA, settled_ranks
 
 _SCHEMA = (
     "page_id BIGINT, ns INT, title STRING, redirect_title STRING, rev_id BIGINT, "
@@ -19,6 +20,7 @@ _SCHEMA = (
 )
 _LINK_SCHEMA = "src STRING, dst STRING"
 _CHANGE_SCHEMA = "exported_at TIMESTAMP, src STRING, dst STRING, change STRING"
+_RANK_SCHEMA = "exported_at TIMESTAMP, title STRING, rank DOUBLE"
 _LOG_SCHEMA = "version INT, exported_at TIMESTAMP, path STRING, written_at TIMESTAMP"
 
 
@@ -121,3 +123,33 @@ def link_graph_changes(spark: SparkSession, pages: DataFrame, out_dir: str) -> D
     if not changes:
         return spark.createDataFrame([], _CHANGE_SCHEMA)
     return spark.read.schema(_CHANGE_SCHEMA).parquet(*changes)
+
+
+def refresh_ranks(spark: SparkSession, pages: DataFrame, out_dir: str, tolerance: float = 1e-3) -> DataFrame:
+    """Page ranks after each export of ``pages``: ``(exported_at, title, rank)``,
+    each within ``tolerance`` (relative) of the rank that endless iteration
+    gives.
+
+    The exports are merged in order into ``pages/`` under the new folder
+    ``out_dir``. The link graph of each version goes to ``graph/version=<i>/``
+    and its ranks to ``ranks/version=<i>/``; they start from those of the version
+    before, so what an export leaves alone is nearly settled from the start.
+    """
+    out = out_dir.rstrip("/")
+    upsert_exports(spark, pages, f"{out}/pages")
+    ranks, before, found = None, 0, []
+    for merge in _log(spark, f"{out}/pages"):
+        graph = f"{out}/graph/version={merge['version']}"
+        build_link_graph(spark.read.schema(_SCHEMA).parquet(merge["path"])).write.mode("errorifexists").parquet(graph)
+        rows = spark.read.schema(GRAPH_SCHEMA).parquet(graph)
+        pages_now = rows.count()
+        if ranks is not None and pages_now:
+            # the total of all ranks hardly changes with the number of pages
+            ranks = ranks.withColumn("rank", F.col("rank") * F.lit(before / pages_now))
+        settled = settled_ranks(rows, ranks, tolerance).select(F.lit(merge["exported_at"]).alias("exported_at"), "title", "rank")
+        found.append(f"{out}/ranks/version={merge['version']}")
+        settled.write.mode("errorifexists").parquet(found[-1])
+        ranks, before = spark.read.schema(_RANK_SCHEMA).parquet(found[-1]).select("title", "rank"), pages_now
+    if not found:
+        return spark.createDataFrame([], _RANK_SCHEMA)
+    return spark.read.schema(_RANK_SCHEMA).parquet(*found)

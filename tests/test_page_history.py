@@ -66,6 +66,41 @@ def test_link_graph_changes(spark, data_root, folder):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_refreshed_ranks(spark, data_root):
+    folder = f"{data_root}/odd"
+    want = {}
+    for at, table, _ in _current(read_table(spark, folder, "wiki_pages").collect()):
+        links = _links(table.values())
+        links = {s: {d for d in targets if d != s and d in links} for s, targets in links.items()}
+        rank = dict.fromkeys(links, 1 / len(links))
+        for _ in range(200):
+            new = dict.fromkeys(links, 0.15 / len(links))
+            for src, targets in links.items():
+                for dst in targets:
+                    new[dst] += 0.85 * rank[src] / len(targets)
+            rank = new
+        want |= {(at, title): r for title, r in rank.items()}
+    got = q.refresh_ranks(spark, folder).collect()
+    assert len(got) == len(want) and {(r.exported_at, r.title): r.rank for r in got} == pytest.approx(want, rel=1e-3)
+
+
+def test_start_page_reports(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    rows = {r.title: r.links for r in ranking.kept_adjacency(read_table(spark, folder, "adjacency_lines")).collect()}
+    want = {}
+    for start in [r.title for r in q.top_pages_by_in_degree(spark, folder).collect()]:
+        rank = {start: 1.0}
+        for _ in range(8):
+            new = defaultdict(float, {start: 0.15})
+            for src, r in rank.items():
+                for dst in rows.get(src, []):
+                    new[dst] += 0.85 * r / len(rows[src])
+            rank = new
+        want |= {(start, title): r for title, r in rank.items() if r >= 5 / len(rows)}
+    got = q.start_page_reports(spark, folder).collect()
+    assert len(got) == len(want) and {(r.start, r.title): r.rank for r in got} == pytest.approx(want, rel=1e-9)
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_click_distances(spark, data_root, folder):
     rows = {r.title: r.links for r in ranking.kept_adjacency(read_table(spark, f"{data_root}/{folder}", "adjacency_lines")).collect()}
