@@ -25,6 +25,8 @@ from linkrank.llm.common import LETTER, fold_of
 
 UNDETERMINED = "und"
 BLOCK = 8192
+# Places of a long text from which a dictionary learns.
+STRETCHES = 5
 NO_LETTER = re.compile(r"[\W\d_]+")
 
 
@@ -37,11 +39,15 @@ def language_dictionaries(
     labelled: DataFrame, documents_per_language: int = 32, letters_per_document: int = 1000
 ) -> dict[str, bytes]:
     """Raw-content dictionary of each ``lang``, from a bounded sample: the
-    documents with the smallest hashed ids, each with its first letters."""
+    documents with the smallest hashed ids. Of a longer text, ``STRETCHES``
+    stretches spread from its start to its end are taken."""
+    length = letters_per_document // STRETCHES
+    stretches = f"transform(sequence(0, {STRETCHES - 1}), i -> substring(text, 1 + CAST(i * (char_length(text) - {length}) DIV {STRETCHES - 1} AS INT), {length}))"
+    sample = F.when(F.length("text") <= letters_per_document, F.col("text")).otherwise(F.array_join(F.expr(stretches), " "))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     rows = (
         labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-        .select("doc_id", "lang", F.substring("text", 1, letters_per_document).alias("text"))
+        .select("doc_id", "lang", sample.alias("text"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= documents_per_language)
         .orderBy("lang", "place")

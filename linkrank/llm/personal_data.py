@@ -90,8 +90,8 @@ def pattern_spans(text: str) -> list[Span]:
 
 NUMBER = r"\+[0-9]{1,3}[ -]?\([0-9]{2,4}\)[ -]?[0-9]{3,4}-[0-9]{3,4}"
 TOKEN = re.compile(NUMBER + r"|[^\s\"'`<>()\[\]{},;|=:]+")
-SHAPES = re.compile(r"(AKIA|ASIA)[0-9A-Z]{16}|[0-9a-f]{16,}|gh[a-z]_[0-9A-Za-z]{20,}|sk[_-][0-9A-Za-z_-]{16,}")
-HARMLESS = re.compile(r"v?[0-9]{1,10}([.,/-][0-9]+)*[%.!?]*|https?|.*(www\.|\.(com|org|net|html?)).*", re.I)
+SHAPES = re.compile(r"(AKIA|ASIA)[0-9A-Z]{16}|(?=[0-9]*[a-f])[0-9a-f]{16,}|gh[a-z]_[0-9A-Za-z]{20,}|sk[_-][0-9A-Za-z_-]{16,}")
+HARMLESS = re.compile(r"v?[0-9]+([.,/-][0-9]+)*[%.!?]*|https?|.*(www\.|\.(com|org|net|html?)).*", re.I)
 # Words that announce a secret when they stand shortly before it.
 GAZETTEER = ("password", "passwd", "pwd", "secret", "token", "apikey", "api_key", "key", "credential", "passphrase")
 ANNOUNCED = re.compile("|".join(GAZETTEER), re.I)

@@ -33,16 +33,19 @@ def rotate_perspectives(turns: DataFrame, narrators: Sequence[str] = ("system",)
 
     A null speaker goes by ``unknown``, a null text is empty, and turns with a
     null ``conv_id`` form one conversation. Repeated turns are kept. Marks
-    inside a text are broken up, so that no text can end its own turn.
+    inside a text or a name are broken up, and line breaks in a name become
+    spaces, so that neither can end its own turn.
     A conversation without participants has no perspective, and no rows.
     """
     speaker = F.coalesce("role", F.lit(NAMELESS))
     told = turns.select("conv_id", "turn", speaker.alias("speaker"), F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |")).alias("said"))
+    # a name stands in the first line of a turn, and must not end it either
+    named = F.regexp_replace(F.replace("speaker", F.lit("<|"), F.lit("< |")), "\\v+", " ")
     sides = told.where(~F.col("speaker").isin(*narrators)).select(F.col("conv_id").alias("side_id"), F.col("speaker").alias("perspective"))
     # written and read back, so that Spark can split a very long conversation
     sides = saved(sides.distinct(), "participants")
     own, narrated = F.col("speaker") == F.col("perspective"), F.col("speaker").isin(*narrators)
-    head = F.when(own, F.lit("assistant")).when(narrated, F.col("speaker")).otherwise(F.concat(F.lit("user name="), F.col("speaker")))
+    head = F.when(own, F.lit("assistant")).when(narrated, named).otherwise(F.concat(F.lit("user name="), named))
     head = F.concat(F.lit(OPEN), head, F.lit("\n"))
     return told.join(sides, F.col("conv_id").eqNullSafe(F.col("side_id"))).select(
         "conv_id",
