@@ -16,9 +16,9 @@ from linkrank.session import scratch_path
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared scratch folder and read back."""
+    """``df`` written to the shared scratch folder, well compressed, and read back."""
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
