@@ -12,10 +12,12 @@ marks the seeds of all items tells this inside the task that reads a document,
 so that only the surroundings of likely hits are shuffled. Marks can be shared
 by chance; the join on full hashes and the comparison of words settle it.
 
-Words are compared in lower case. Null texts have none; documents and items
-with fewer words than the shortest seed cannot match. Items with equal words
-count as one and go by their smallest item_id. Repeated documents are found
-each; a document without an id is reported with a null id.
+Words are compared in lower case. In scripts that put no spaces between words
+each letter counts as one, and a window holds twice as many. Null texts have no
+words; documents and items with fewer words than the shortest seed cannot match.
+Items with equal words count as one and go by their smallest item_id. Repeated
+documents are found each; a document without an id is reported with a null id.
+Without documents or without items nothing is found.
 """
 
 from __future__ import annotations
@@ -34,7 +36,14 @@ from linkrank.llm.components import saved
 # Places of the words that count, from the first one on. With a fifth of the
 # words replaced, these four find nearly every passage of 14 words or more.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 7, 9), (0, 3, 4, 6, 7), (0, 2, 3, 7, 9))
-WORD = re.compile(r"\w+")
+# Thai and Lao, Burmese, Khmer, Japanese syllables, Chinese characters.
+UNSPACED = (
+    r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u31f0-\u31ff"
+    r"\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+)
+UNSPACED_LETTER = re.compile(rf"(?=\w)[{UNSPACED}]")
+# \w is left with the letters that the first part does not take
+WORD, ASCII_WORD = re.compile(rf"[^\W{UNSPACED}]+|\w"), re.compile(r"\w+")
 # The bitmap has 2 ** 26 places (8 MB), cut into rows as Spark's functions do.
 PLACES = 1 << 26
 ROW = 32_768
@@ -50,7 +59,8 @@ class WordHashes(dict):
         return found
 
     def of(self, text: str | None) -> np.ndarray:
-        words = WORD.findall((text or "").lower())
+        text = (text or "").lower()
+        words = (ASCII_WORD if text.isascii() else WORD).findall(text)
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
@@ -65,18 +75,27 @@ def seeds(words: np.ndarray, mask: int) -> np.ndarray:
     return found.view(np.int64)
 
 
-def _item_words(benchmark: DataFrame) -> DataFrame:
-    """``(item, item_id, words)``: distinct word sequences of the items."""
-    out = pa.schema([("item_id", pa.int64()), ("words", pa.list_(pa.int64()))])
+def _item_words(benchmark: DataFrame, window: int) -> DataFrame:
+    """``(item, item_id, words, size)``: distinct word sequences of the items,
+    and how many words a window on each holds."""
+    out = pa.schema([("item_id", pa.int64()), ("words", pa.list_(pa.int64())), ("size", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            words = [hashes.of(t.as_py()).view(np.int64) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.list_(pa.int64()))], schema=out)
+            words, sizes = [], []
+            for text in batch.column(1).to_pylist():
+                found = hashes.of(text)
+                unspaced = len(UNSPACED_LETTER.findall(text or ""))
+                words.append(found.view(np.int64))
+                sizes.append(min(len(found), 2 * window if 2 * unspaced > len(found) else window))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(words, pa.list_(pa.int64())), pa.array(sizes, pa.int32())], schema=out
+            )
 
-    found = benchmark.select("item_id", "text").mapInArrow(run, "item_id BIGINT, words ARRAY<BIGINT>")
-    return found.groupBy("words").agg(F.min("item_id").alias("item_id")).select(F.xxhash64("words").alias("item"), "item_id", "words")
+    found = benchmark.select("item_id", "text").mapInArrow(run, "item_id BIGINT, words ARRAY<BIGINT>, size INT")
+    found = found.groupBy("words").agg(F.min("item_id").alias("item_id"), F.min("size").alias("size"))
+    return found.select(F.xxhash64("words").alias("item"), "item_id", "words", "size")
 
 
 def _item_seeds(items: DataFrame) -> DataFrame:
@@ -157,25 +176,24 @@ def _regions(docs: DataFrame, bitmap: np.ndarray, reach: int) -> DataFrame:
     )
 
 
-def _compare(pairs: DataFrame, window: int, share: float) -> DataFrame:
+def _compare(pairs: DataFrame, share: float) -> DataFrame:
     """Lay item and stretch side by side at ``shift``; keep true overlaps."""
     out = pa.schema([("region", pa.int64()), ("item_id", pa.int64()), ("equal_words", pa.int64()), ("similarity", pa.float64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for region, item_id, shift, text, item in zip(*batch.columns):
-                shift, text, item = shift.as_py(), text.values.to_numpy(), item.values.to_numpy()
+            for region, item_id, shift, size, text, item in zip(*batch.columns):
+                shift, size, text, item = shift.as_py(), size.as_py(), text.values.to_numpy(), item.values.to_numpy()
                 start, end = max(0, -shift), min(len(item), len(text) - shift)
                 equal = np.cumsum(np.concatenate([[0], item[start:end] == text[start + shift : end + shift]]))
-                size = min(window, len(item))
                 if end - start >= size:
                     best = int((equal[size:] - equal[:-size]).max())
                     if best >= share * size:
                         rows.append((region.as_py(), item_id.as_py(), int(equal[-1]), best / size))
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(out)], schema=out)
 
-    return pairs.select("region", "item_id", "shift", "words", "item_words").mapInArrow(
+    return pairs.select("region", "item_id", "shift", "size", "words", "item_words").mapInArrow(
         run, "region BIGINT, item_id BIGINT, equal_words BIGINT, similarity DOUBLE"
     )
 
@@ -183,7 +201,7 @@ def _compare(pairs: DataFrame, window: int, share: float) -> DataFrame:
 def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, share: float = 0.8) -> DataFrame:
     """One row per document and test item found in it: how many aligned words
     are equal, and the largest share of equal words in a window."""
-    items = saved(_item_words(benchmark), "benchmark-items")
+    items = saved(_item_words(benchmark, window), "benchmark-items")
     item_seeds = saved(_item_seeds(items), "benchmark-seeds")
     reach = int(items.agg(F.max(F.size("words"))).first()[0] or 0)
     regions = saved(_regions(docs, _bitmap(item_seeds), reach), "regions")
@@ -191,7 +209,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, share:
     shifts = hits.join(item_seeds, "hash").select("region", "item", (F.col("at") - F.col("place")).alias("shift")).distinct()
     stretches = regions.select("region", "words").dropDuplicates(["region"])
     pairs = shifts.join(stretches, "region").join(items.withColumnRenamed("words", "item_words"), "item")
-    found = saved(_compare(pairs, window, share), "overlaps")
+    found = saved(_compare(pairs, share), "overlaps")
     return (
         regions.select("doc_id", "region")
         .join(found, "region")
