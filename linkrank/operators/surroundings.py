@@ -1,5 +1,5 @@
 """How pages lie in the link graph: their neighbours, triangles and cores, what
-can be reached from them, and how they score as hubs and authorities.
+can be reached from them and back, and how they score as hubs and authorities.
 
 All functions take adjacency rows ``(title, links)`` with unique titles. Targets
 without a row of their own are pages without links.
@@ -99,6 +99,50 @@ def pages_within_clicks(rows: DataFrame, clicks: int = 3) -> DataFrame:
     return reached.select("title", F.hll_sketch_estimate("reached").alias("pages"))
 
 
+def _least_leading(links: DataFrame) -> DataFrame:
+    """``(title, least)``: the smallest title from which ``links`` lead to each
+    page, itself included.
+
+    Every page passes on the smallest title that it knows, and also takes what
+    the page of that title knows: long paths need far fewer steps than links.
+    """
+    least = links.select("src").union(links.select("dst")).distinct().toDF("title")
+    least = saved(least.withColumn("least", F.col("title")), "least-titles")
+    while True:
+        own = least.withColumn("own", F.col("least"))
+        given = links.join(least.withColumnRenamed("title", "src"), "src").select("dst", "least", F.lit(None).cast("string"))
+        known = own.union(given).groupBy("title").agg(F.min("least").alias("least"), F.min("own").alias("own"))
+        further = known.join(least.toDF("least", "further"), "least")
+        after = saved(further.select("title", F.col("further").alias("least"), (F.col("further") < F.col("own")).alias("fell")), "least-titles")
+        least = after.select("title", "least")
+        if after.where("fell").isEmpty():
+            return least
+
+
+def mutual_reach_groups(rows: DataFrame) -> DataFrame:
+    """Per page its group of pages that all reach each other by links: the
+    group's smallest title and its number of pages.
+
+    Each round finds the smallest title that leads to a page and the smallest
+    that it leads to. If both are the same, that title names the page's group.
+    Pages of one group agree in both, so links between pages that don't are
+    dropped, and the next round works on the few links left.
+    """
+    links = saved(entries(rows).where("src <> dst").distinct(), "links")
+    groups = links.select(F.col("src").alias("title"), F.col("dst").alias("group_title")).limit(0)
+    while not links.isEmpty():
+        before = _least_leading(links).withColumnRenamed("least", "before")
+        after = _least_leading(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).withColumnRenamed("least", "after")
+        ends = saved(before.join(after, "title").select("title", F.struct("before", "after").alias("ends")), "reached-ends")
+        groups = groups.union(ends.where("ends.before = ends.after").select("title", "ends.before"))
+        open_ends = ends.where("ends.before <> ends.after")
+        left = links.join(open_ends.toDF("src", "src_ends"), "src").join(open_ends.toDF("dst", "dst_ends"), "dst")
+        links = saved(left.where("src_ends = dst_ends").select("src", "dst"), "links")
+    every = all_titles(rows).join(groups, "title", "left")
+    every = saved(every.select("title", F.coalesce("group_title", "title").alias("group_title")), "reach-groups")
+    return every.join(every.groupBy("group_title").agg(F.count(F.lit(1)).alias("pages")), "group_title").select("title", "group_title", "pages")
+
+
 def hubs_and_authorities(rows: DataFrame, rounds: int = 8) -> DataFrame:
     """Per page its score as a hub, which links to good authorities, and as an
     authority, which good hubs link to. Both start at 1 and are brought to a

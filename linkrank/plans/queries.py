@@ -336,6 +336,11 @@ def pages_within_clicks(spark: SparkSession, folder: str) -> DataFrame:
     return surroundings.pages_within_clicks(_kept_once(spark, folder), clicks=3)
 
 
+def mutual_reach_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of pages that can all reach each other by following links."""
+    return surroundings.mutual_reach_groups(_kept_once(spark, folder))
+
+
 def hubs_and_authorities(spark: SparkSession, folder: str) -> DataFrame:
     """Hub and authority score of each page after 8 rounds."""
     return surroundings.hubs_and_authorities(_kept_once(spark, folder), rounds=8)

@@ -1,5 +1,6 @@
 """Queries about the surroundings of pages, against plain Python."""
 
+import random
 from collections import defaultdict
 from itertools import combinations
 
@@ -144,3 +145,38 @@ def test_graph_without_rows(spark):
     for job in (surroundings.page_triangles, surroundings.core_pages, surroundings.pages_within_clicks, surroundings.hubs_and_authorities):
         assert job(none).count() == 0 and job(alone).count() == 2
     assert similar.related_pages(none).count() == 0
+
+
+def _mutual_groups(rows):
+    """Groups by following all links from every page."""
+    reach = {}
+    for start in _neighbours(rows):
+        seen, todo = {start}, [start]
+        while todo:
+            new = set(rows.get(todo.pop(), [])) - seen
+            seen |= new
+            todo += new
+        reach[start] = seen
+    groups = {t: [o for o in seen if t in reach[o]] for t, seen in reach.items()}
+    return {t: (min(g), len(g)) for t, g in groups.items()}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_groups_that_reach_each_other(spark, data_root, folder):
+    got = q.mutual_reach_groups(spark, f"{data_root}/{folder}").collect()
+    want = _mutual_groups(_rows(spark, f"{data_root}/{folder}"))
+    assert len(got) == len(want) and {r.title: (r.group_title, r.pages) for r in got} == want
+
+
+def test_groups_in_rings_chains_and_sparse_graphs(spark):
+    rng = random.Random(3)
+    rows = {f"ring{i:02d}": [f"ring{(i * 7 + 7) % 20:02d}" if i % 5 else f"ring{(i + 1) % 20:02d}"] for i in range(20)}
+    names = [f"chain{i:02d}" for i in range(20)]
+    rng.shuffle(names)
+    rows |= {a: [b] for a, b in zip(names, names[1:])}
+    rows |= {f"p{i}": [f"p{rng.randrange(40)}" for _ in range(rng.choice([0, 1, 1, 2]))] for i in range(35)}
+    rows |= {"": ["self", ""], "self": ["self"], "alone": []}
+    frame = spark.createDataFrame(list(rows.items()), "title STRING, links ARRAY<STRING>")
+    got = {r.title: (r.group_title, r.pages) for r in surroundings.mutual_reach_groups(frame).collect()}
+    assert got == _mutual_groups(rows)
+    assert surroundings.mutual_reach_groups(frame.limit(0)).count() == 0
