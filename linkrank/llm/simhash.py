@@ -17,6 +17,9 @@ missing one:
   other pairs are discarded, and the survivors are verified bit by bit.
 * A large bucket yields the links of a spanning forest, never all its pairs:
   a fingerprint that has been reached is not compared again.
+* A bucket too large for one task is split by the same rule: the bits that its
+  fingerprints may still differ in are cut into ``bits + 4`` finer blocks, and
+  each four of them make a smaller bucket.
 
 Null texts count as empty; documents without words have fingerprint zero and
 are linked like any other. Repeated rows are kept; other columns are ignored.
@@ -39,6 +42,8 @@ from linkrank.llm.components import components, saved
 PIVOTS = np.random.default_rng(7).integers(0, 2**64, 24, dtype=np.uint64)
 # Buckets up to this size are compared pair by pair.
 SMALL = 64
+# Buckets beyond this size are split before they are compared.
+LARGE = 1 << 15
 
 
 def fingerprint(text: str | None, shingle: int, seed: int = 42) -> int:
@@ -127,18 +132,20 @@ def bucket_links(fps: np.ndarray, starts: np.ndarray, bits: int) -> tuple[np.nda
     return fps[np.concatenate([a for a, _ in found])], fps[np.concatenate([b for _, b in found])]
 
 
-def block_masks(bits: int) -> list[int]:
-    """Masks of every three of the ``bits + 3`` blocks of a fingerprint, as
-    signed 64-bit values."""
-    edges = np.linspace(0, 64, bits + 4).astype(int).tolist()
-    blocks = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
-    masks = [x | y | z for x, y, z in combinations(blocks, 3)]
-    return [m - (1 << 64) if m >> 63 else m for m in masks]
+def block_masks(places: list[int], bits: int, agree: int) -> list[int]:
+    """Cut the bit ``places`` into ``bits + agree`` blocks and mask every
+    ``agree`` of them: two fingerprints that differ in at most ``bits`` of the
+    places are equal under at least one mask."""
+    blocks = [sum(1 << int(p) for p in block) for block in np.array_split(places, bits + agree)]
+    return [sum(some) for some in combinations(blocks, agree)]
 
 
-def close_links(fps: DataFrame, bits: int) -> DataFrame:
-    """Links ``(a, b)`` between the distinct fingerprints ``fp`` that connect
-    the same groups as all pairs at most ``bits`` apart."""
+def _signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+def _compared(keyed: DataFrame, bits: int) -> DataFrame:
+    """Links ``(a, b)`` inside each bucket ``(mask, key)`` of fingerprints."""
     out = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def links(rows: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
@@ -146,25 +153,59 @@ def close_links(fps: DataFrame, bits: int) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], schema=out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.empty((0, 3), dtype=np.int64)
+        # rows of the last bucket, which may go on in the next batch
+        held: list[np.ndarray] = []
         for batch in batches:
-            held = np.concatenate([held, np.column_stack([c.to_numpy() for c in batch.columns])])
-            starts = np.flatnonzero((held[1:, 1:] != held[:-1, 1:]).any(axis=1)) + 1
+            rows = np.column_stack([c.to_numpy() for c in batch.columns])
+            before = held[-1][-1:] if held else rows[:1]
+            keys = np.concatenate([before, rows])[:, 1:]
+            starts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1))
             if len(starts):
-                # the last bucket may go on in the next batch
-                yield links(held[: starts[-1]], np.concatenate([[0], starts[:-1]]))
-                held = held[starts[-1] :]
-        if len(held):
-            yield links(held, np.zeros(1, dtype=np.int64))
+                whole = np.concatenate([*held, rows[: starts[-1]]])
+                shift = len(whole) - starts[-1]
+                yield links(whole, np.unique([0, *(starts[:-1] + shift)]))
+                held, rows = [], rows[starts[-1] :]
+            if len(rows):
+                held.append(rows)
+        if held:
+            yield links(np.concatenate(held), np.zeros(1, dtype=np.int64))
+
+    return keyed.repartition("mask", "key").sortWithinPartitions("mask", "key").mapInArrow(run, "a BIGINT, b BIGINT")
+
+
+def _split(keyed: DataFrame, masks: list[int], bits: int) -> DataFrame:
+    """The same fingerprints in smaller buckets, of the same columns."""
+    finer = [[m | f for f in block_masks([p for p in range(64) if not m >> p & 1], bits, 4)] for m in masks]
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fps, mask = (batch.column(i).to_numpy() for i in range(2))
+            for m in np.unique(mask).tolist():
+                held = fps[mask == m]
+                for i, f in enumerate(finer[m]):
+                    place = np.full(len(held), m * len(finer[m]) + i)
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (held, place, held & _signed(f))], names=["fp", "mask", "key"])
+
+    return keyed.select("fp", "mask").mapInArrow(run, "fp BIGINT, mask BIGINT, key BIGINT")
+
+
+def close_links(fps: DataFrame, bits: int, large: int = LARGE) -> DataFrame:
+    """Links ``(a, b)`` between the distinct fingerprints ``fp`` that connect
+    the same groups as all pairs at most ``bits`` apart. Buckets of more than
+    ``large`` fingerprints are split."""
+    masks = block_masks(list(range(64)), bits, 3)
     keys = F.array(
         *[
-            F.struct(F.lit(i).cast("bigint").alias("mask"), F.col("fp").bitwiseAND(F.lit(m)).alias("key"))
-            for i, m in enumerate(block_masks(bits))
+            F.struct(F.lit(i).cast("bigint").alias("mask"), F.col("fp").bitwiseAND(F.lit(_signed(m))).alias("key"))
+            for i, m in enumerate(masks)
         ]
     )
     keyed = fps.select("fp", F.inline(keys))
-    return keyed.repartition("mask", "key").sortWithinPartitions("mask", "key").mapInArrow(run, "a BIGINT, b BIGINT")
+    hot = saved(keyed.groupBy("mask", "key").count().where(F.col("count") > large).drop("count"), "large-buckets")
+    if hot.isEmpty():
+        return _compared(keyed, bits)
+    rest = _compared(keyed.join(hot, ["mask", "key"], "left_anti").select("fp", "mask", "key"), bits)
+    return rest.unionByName(_compared(_split(keyed.join(hot, ["mask", "key"], "left_semi"), masks, bits), bits))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:

@@ -5,7 +5,8 @@ other scripts and digits that stand for letters all become one plain letter.
 The lexicon holds words and word beginnings that labelled toxic documents use
 far more often than the others, weighted by their log-odds. An Aho-Corasick
 automaton finds them all in one pass over a text; hits inside an exception
-phrase do not count. The weights found, divided by the text's length, are
+phrase do not count. These phrases are learned too: pairs of words around a
+lexicon word that only harmless documents use, too often for chance. The weights found, divided by the text's length, are
 turned into a probability by a logistic curve fitted to the labels.
 
 Null and empty texts have no hits and get the probability of a text without
@@ -19,7 +20,7 @@ import math
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,6 @@ DIGITS = {"0": "o", "1": "i", "l": "i", "3": "e", "4": "a", "5": "s", "7": "t",
 FOLD = str.maketrans(HOMOGLYPHS | DIGITS)
 NO_WORD = re.compile(r"[\W_]+")
 
-# Harmless phrases around words that are insults elsewhere.
-EXCEPTIONS = ("trash can", "trash bin", "trash bag", "circus clown", "clown fish", "stupid question")
 PREFIXES = (4, 5)
 # Added to a text's number of words, so that one hit in a line is no certainty.
 EXTRA_WORDS = 50
@@ -61,9 +60,9 @@ def terms(folded: str) -> set[str]:
     return {f" {w} " for w in words} | {f" {w[:n]}" for w in words for n in PREFIXES if len(w) > n}
 
 
-def term_counts(docs: DataFrame, ids: np.ndarray, toxic: np.ndarray) -> DataFrame:
-    """``(term, pos, neg)``: toxic and other documents that have each term,
-    over the labelled ``ids`` (sorted)."""
+def term_counts(docs: DataFrame, ids: np.ndarray, toxic: np.ndarray, terms: Callable[[str], set[str]] = terms) -> DataFrame:
+    """``(term, pos, neg)``: toxic and other documents that have each of the
+    ``terms`` of a folded text, over the labelled ``ids`` (sorted)."""
     out = pa.schema([("term", pa.string()), ("pos", pa.int64()), ("neg", pa.int64())])
 
     def flush(pos: Counter, neg: Counter) -> pa.RecordBatch:
@@ -120,10 +119,35 @@ def learn_lexicon(docs: DataFrame, ids: np.ndarray, toxic: np.ndarray) -> dict[s
     return {r["term"]: r["odds"] for r in found}
 
 
+def learn_exceptions(docs: DataFrame, ids: np.ndarray, toxic: np.ndarray, lexicon: dict[str, float]) -> list[str]:
+    """Pairs of words, one of them in the lexicon, that no toxic document has.
+
+    A pair counts if so many harmless documents have it that, at the rate of
+    toxic documents among those with the word, missing them all is beyond
+    chance, corrected for the number of pairs tried.
+    """
+    if not lexicon:
+        return []
+
+    def phrases(folded: str) -> set[str]:
+        words = folded.split()
+        known = {w for w in set(words) if not lexicon.keys().isdisjoint(terms(w))}
+        return known | {f"{a} {b}" for a, b in zip(words, words[1:]) if a in known or b in known}
+
+    counts = saved(term_counts(docs, ids, toxic, phrases), "lexicon-phrases")
+    pair = F.contains("term", F.lit(" "))
+    often = pair & (F.col("pos") + F.col("neg") >= 3)
+    tried = counts.where(often).count()
+    calm = counts.where(~pair).select(F.col("term").alias("word"), F.log(F.col("neg") / (F.col("pos") + F.col("neg"))).alias("calm"))
+    harmless = counts.where(often & (F.col("pos") == 0)).select("term", "neg", F.explode(F.split("term", " ")).alias("word"))
+    found = harmless.join(calm, "word").where(F.col("neg") * F.col("calm") < -math.log(1 + tried))
+    return [r["term"] for r in found.select("term").distinct().orderBy("term").collect()]
+
+
 class Matcher:
     """Finds lexicon terms outside exception phrases."""
 
-    def __init__(self, lexicon: dict[str, float], exceptions: Iterable[str] = EXCEPTIONS):
+    def __init__(self, lexicon: dict[str, float], exceptions: Iterable[str] = ()):
         import ahocorasick
 
         self.automaton = ahocorasick.Automaton()
@@ -151,7 +175,7 @@ class Matcher:
         return sum(hits.values()) / (folded.count(" ") - 1 + EXTRA_WORDS)
 
 
-def densities(docs: DataFrame, lexicon: dict[str, float], exceptions: Iterable[str] = EXCEPTIONS) -> DataFrame:
+def densities(docs: DataFrame, lexicon: dict[str, float], exceptions: Iterable[str] = ()) -> DataFrame:
     """``(doc_id, density)`` of every document."""
     out = pa.schema([("doc_id", pa.int64()), ("density", pa.float64())])
     phrases = tuple(exceptions)
@@ -182,7 +206,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label_limit: int = 40_000
     and score all documents: ``held_out``, ``score`` from 0 to 1 and
     ``predicted``, which is 1 from ``threshold`` on."""
     ids, toxic = labelled_ids(labels, "toxic", label_limit, fold_of() != 2)
-    found = saved(densities(docs, learn_lexicon(docs, ids, toxic)), "densities")
+    lexicon = learn_lexicon(docs, ids, toxic)
+    found = saved(densities(docs, lexicon, learn_exceptions(docs, ids, toxic, lexicon)), "densities")
     known = {}
     if len(ids):
         wanted = docs.sparkSession.createDataFrame([(i,) for i in ids.tolist()], "doc_id BIGINT")
