@@ -541,4 +541,4 @@ def stream_target_counts(spark: SparkSession, folder: str) -> DataFrame:
     from linkrank.streaming.files import table_stream
 
     source = table_stream(spark, folder, "link_lines", SCHEMAS["link_lines"])
-    return targets.target_counts(spark, _run_stream(spark, "stream-target-counts", targets.start_link_lines, source))
+    return targets.target_counts(spark, _run_stream(spark, "stream-target-counts", targets.start_target_counts, source))

@@ -1,12 +1,12 @@
 """File streams in, exactly-once file sinks out.
 
-Every streaming job here does only per-record work (parse, validate, extract)
-and appends the results to Spark's file sink. The sink records each committed
+The jobs on page records do only per-record work (parse, validate, extract)
+and append the results to Spark's file sink. The sink records each committed
 micro-batch in its own log and the query's checkpoint records how far the
 source was read, so a stopped job restarted with the same checkpoint neither
-loses nor repeats rows, and nothing written is ever deleted. Results that
-need all rows so far (distinct links, counts per target) are batch queries
-over the committed rows, which read the sink through its log.
+loses nor repeats rows, and nothing written is ever deleted. Links whose page may
+arrive later are cleaned by a batch query over the committed rows, which reads
+the sink through its log.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def read_stream(
@@ -46,29 +46,30 @@ class SinkSpec:
     partition_by: tuple[str, ...] = ()
 
 
-def append_to_files(
-    frame: DataFrame,
-    spec: SinkSpec,
+def triggered(
+    writer: DataStreamWriter,
     name: str | None = None,
     available_now: bool = True,
     interval: str | None = None,
-) -> StreamingQuery:
-    """Start an append-mode parquet sink; ``available_now`` processes what
-    has arrived and stops, otherwise the query keeps running every
-    ``interval``. ``name`` labels the query for monitoring and must be unique
-    among active queries."""
-    writer = frame.writeStream.format("parquet")
+) -> DataStreamWriter:
+    """Say when a query runs: ``available_now`` processes what has arrived and
+    stops, otherwise it keeps running every ``interval``. ``name`` labels the
+    query for monitoring and must be unique among active queries."""
     if name:
         writer = writer.queryName(name)
+    if available_now:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=interval) if interval else writer
+
+
+def append_to_files(frame: DataFrame, spec: SinkSpec, **trigger) -> StreamingQuery:
+    """Start an append-mode parquet sink; see :func:`triggered`."""
     writer = (
-        writer.outputMode("append")
+        frame.writeStream.format("parquet")
+        .outputMode("append")
         .option("path", spec.path)
         .option("checkpointLocation", spec.checkpoint)
     )
     if spec.partition_by:
         writer = writer.partitionBy(*spec.partition_by)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif interval:
-        writer = writer.trigger(processingTime=interval)
-    return writer.start()
+    return triggered(writer, **trigger).start()

@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 from linkrank.operators import extraction as ex
 from linkrank.sources.tables import SCHEMAS, read_table
@@ -60,17 +61,54 @@ def test_validation_stream_resumes_without_loss_or_repeats(spark, data_root, out
     assert passed.select("record_id").distinct().count() == passed.count()
 
 
-def test_target_counts_stream(spark, data_root, out_dir):
-    lines = read_table(spark, f"{data_root}/odd", "link_lines")
+def _expected_counts(lines):
     expected = {}
-    for r in lines.collect():
+    for r in lines:
         f = r.line.split("\t")
         if len(f) > 1 and f[1] != "":
-            lines_n, srcs = expected.get(f[1], (0, set()))
-            srcs.add(f[0])
-            expected[f[1]] = (lines_n + 1, srcs)
-    landing = f"{out_dir}/landing"
-    _land(lines, landing, 5, 3)
-    path = _stream_all(spark, targets.start_link_lines, landing, SCHEMAS["link_lines"], f"{out_dir}/t", 2)
-    got = {r.target: (r.lines, r.sources) for r in targets.target_counts(spark, path).collect()}
-    assert got == {k: (v[0], len(v[1])) for k, v in expected.items()}
+            count, srcs = expected.get(f[1], (0, set()))
+            expected[f[1]] = (count + 1, srcs | {f[0]})
+    return {k: (n, len(srcs)) for k, (n, srcs) in expected.items()}
+
+
+def _counts(spark, path):
+    return {r.target: (r.lines, r.sources) for r in targets.target_counts(spark, path).collect()}
+
+
+def test_target_counts_go_on_after_a_restart(spark, data_root, out_dir):
+    lines = read_table(spark, f"{data_root}/odd", "link_lines")
+    rows = lines.collect()
+    half = len(rows) // 2
+    landing, base = f"{out_dir}/landing", f"{out_dir}/counts"
+    _land(spark.createDataFrame(rows[:half], lines.schema), f"{landing}/a", 2, 3)
+    spec = SinkSpec(f"{base}/out", f"{base}/ck")
+
+    def count():
+        source = read_stream(spark, f"{landing}/*/*", SCHEMAS["link_lines"], 1, landing)
+        targets.start_target_counts(source, spec).awaitTermination()
+        return _counts(spark, spec.path)
+
+    assert count() == _expected_counts(rows[:half])
+    # the query stopped; lines known from before and new ones arrive; it goes on
+    _land(spark.createDataFrame(rows[half - 20 :], lines.schema), f"{landing}/b", 2, 4)
+    assert count() == _expected_counts(rows[:half] + rows[half - 20 :])
+    assert count() == _expected_counts(rows[:half] + rows[half - 20 :])
+
+
+def test_a_batch_done_again_counts_once(spark, data_root, out_dir):
+    lines = read_table(spark, f"{data_root}/odd", "link_lines")
+    landing, spec = f"{out_dir}/landing", SinkSpec(f"{out_dir}/out", f"{out_dir}/ck")
+    _land(lines, landing, 2, 5)
+
+    def run():
+        source = read_stream(spark, f"{landing}/*", SCHEMAS["link_lines"], 1, landing)
+        targets.start_target_counts(source, spec).awaitTermination()
+
+    run()
+    # as if the query had stopped after writing the last batch, before noting it as done
+    last = max(int(p.name) for p in Path(f"{spec.checkpoint}/commits").iterdir() if p.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        Path(f"{spec.checkpoint}/commits/{name}").unlink(missing_ok=True)
+    run()
+    assert len(list(Path(f"{spec.path}/batch={last}").iterdir())) == 2
+    assert _counts(spark, spec.path) == _expected_counts(lines.collect())
