@@ -47,6 +47,8 @@ def one_edit_apart(names: DataFrame, others: DataFrame, name: str, other: str) -
 
     Such values are equal once at most one character is removed from each, so
     they are joined by the hashes of all texts that this gives, then compared.
+    Those are many more than the values that they come from, so both sides are
+    merged: no single process ever holds one whole.
     """
 
     def shortened(df: DataFrame, column: str) -> DataFrame:
@@ -55,7 +57,7 @@ def one_edit_apart(names: DataFrame, others: DataFrame, name: str, other: str) -
 
     longest = others.agg(F.max(F.char_length(other))).first()[0] or 0
     near = shortened(names.where(F.char_length(name) <= longest + 1), name)
-    pairs = near.join(shortened(others.select(other), other), "_cut").drop("_cut").distinct()
+    pairs = near.join(shortened(others.select(other), other).hint("merge"), "_cut").drop("_cut").distinct()
     slips = F.levenshtein(name, other)
     swap = f"concat(substring({name}, 1, i - 1), substring({name}, i + 1, 1), substring({name}, i, 1), substring({name}, i + 2)) = {other}"
     swapped = F.expr(f"char_length({name}) > 1 AND exists(sequence(1, greatest(char_length({name}) - 1, 1)), i -> {swap})")

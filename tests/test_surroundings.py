@@ -180,3 +180,9 @@ def test_groups_in_rings_chains_and_sparse_graphs(spark):
     got = {r.title: (r.group_title, r.pages) for r in surroundings.mutual_reach_groups(frame).collect()}
     assert got == _mutual_groups(rows)
     assert surroundings.mutual_reach_groups(frame.limit(0)).count() == 0
+
+
+def test_shortened_titles_are_not_broadcast(spark):
+    names, others = (spark.range(9).selectExpr(f"CAST(id AS STRING) AS {c}") for c in ("name", "other"))
+    plan = similar.one_edit_apart(names, others, "name", "other")._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "Broadcast" not in plan
