@@ -5,6 +5,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkrank.operators import similar, surroundings
 from linkrank.operators.extraction import page_vertices
@@ -182,6 +183,31 @@ def test_groups_in_rings_chains_and_sparse_graphs(spark):
     assert surroundings.mutual_reach_groups(frame.limit(0)).count() == 0
 
 
+def test_pages_that_share_only_a_long_list(spark):
+    """Made-up graph: 30,000 pages on one list, each with one more linker. Two of them share that one too."""
+    n = 30_000
+    pages = spark.range(n).selectExpr("concat('own', greatest(id, 1)) AS src", "concat('page', id) AS dst")
+    rows = pages.selectExpr("'list' AS src", "dst").union(pages).groupBy("src").agg(F.collect_list("dst")).toDF("title", "links")
+    assert [tuple(r) for r in similar.related_pages(rows).collect()] == [("page0", "page1", 2, 1.0)]
+
+
+def test_related_pages_of_all_sizes(spark):
+    """Made-up graph: groups of pages with 2 to 20 linkers, of which each pair shares some."""
+    rng = random.Random(5)
+    links = defaultdict(set)
+    for group in range(120):
+        around = [f"g{group}-{i}" for i in range(rng.randint(2, 20))]
+        for page in range(4):
+            for linker in rng.sample(around, rng.randint(max(2, len(around) * 2 // 3), len(around))):
+                links[linker].add(f"page{group}-{page}")
+    rows = {t: sorted(found) for t, found in links.items()}
+    got = similar.related_pages(spark.createDataFrame(list(rows.items()), "title STRING, links ARRAY<STRING>")).collect()
+    want, found = _related(rows), {(r.title_a, r.title_b): (r.shared, r.similarity) for r in got}
+    assert len(found) == len(got) >= 0.98 * len(want) and found.items() <= want.items()
+    few = {p for p in want if min(sum(t in links[s] for s in links) for t in p) <= similar.FEW}
+    assert few and few <= found.keys()
+
+
 def test_shortened_titles_are_not_broadcast(spark):
     names, others = (spark.range(9).selectExpr(f"CAST(id AS STRING) AS {c}") for c in ("name", "other"))
     plan = similar.one_edit_apart(names, others, "name", "other")._jdf.queryExecution().executedPlan().toString()
