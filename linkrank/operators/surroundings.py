@@ -7,11 +7,16 @@ without a row of their own are pages without links.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.adjacency import entries
 from linkrank.operators.saving import saved
+from linkrank.session import layout_partitions, shuffling_into
 
 # Buckets of a distinct-count sketch, as a power of 2: about 2.3 % standard error.
 SKETCH = 11
@@ -22,6 +27,30 @@ def all_titles(rows: DataFrame) -> DataFrame:
     return rows.select("title").union(rows.select(F.explode("links").alias("title"))).distinct()
 
 
+def numbered_links(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(title, id)`` of every page, and ``(src, dst)`` of every list entry in
+    these numbers, which take far less room than titles when links are followed
+    many times."""
+    titles = saved(all_titles(rows).withColumn("id", F.monotonically_increasing_id()), "numbered-pages")
+    lists = rows.join(titles, "title").select(F.col("id").alias("src"), F.explode("links").alias("title"))
+    return titles, saved(lists.join(titles, "title").select("src", F.col("id").alias("dst")), "numbered-links")
+
+
+@contextmanager
+def laid_out(links: DataFrame, *ends: str) -> Iterator[list[DataFrame]]:
+    """``links`` held ready by each of the columns ``ends``: inside this context a
+    join on that column moves only the other side."""
+    spark = links.sparkSession
+    parts = layout_partitions(spark, links.count())
+    held = [links.repartition(parts, end).sortWithinPartitions(end).persist(StorageLevel.MEMORY_AND_DISK) for end in ends]
+    try:
+        with shuffling_into(spark, parts):
+            yield held
+    finally:
+        for df in held:
+            df.unpersist()
+
+
 def neighbour_pairs(rows: DataFrame) -> DataFrame:
     """``(a, b)`` in both directions for each two pages of which one links to
     the other; direction, repeats and self-links don't matter."""
@@ -147,22 +176,19 @@ def hubs_and_authorities(rows: DataFrame, rounds: int = 8) -> DataFrame:
     """Per page its score as a hub, which links to good authorities, and as an
     authority, which good hubs link to. Both start at 1 and are brought to a
     length of 1 after each half round. Repeated links and self-links count."""
-    links = entries(rows).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("times"))
-    links = saved(links, "counted-links")
-
-    def half(scores: DataFrame | None, giver: str, taker: str) -> DataFrame:
-        given: DataFrame = links
-        score: Column = F.lit(1.0)
-        if scores is not None:
-            given, score = links.join(scores.withColumnRenamed("title", giver), giver), F.col("score")
-        found = saved(given.groupBy(F.col(taker).alias("title")).agg(F.sum(score * F.col("times")).alias("score")), "scores")
+    titles, links = numbered_links(rows)
+
+    def half(links: DataFrame, scores: DataFrame, giver: str, taker: str) -> DataFrame:
+        given = links.join(scores.withColumnRenamed("id", giver), giver)
+        found = saved(given.groupBy(F.col(taker).alias("id")).agg(F.sum("score").alias("score")), "scores")
         length = found.agg(F.sqrt(F.sum(F.col("score") * F.col("score")))).first()[0]
         return found.withColumn("score", F.col("score") / F.lit(length))
 
-    hubs = None
-    for _ in range(rounds):
-        authorities = half(hubs, "src", "dst")
-        hubs = half(authorities, "dst", "src")
-    every = all_titles(rows).join(hubs.withColumnRenamed("score", "hub"), "title", "left")
-    every = every.join(authorities.withColumnRenamed("score", "authority"), "title", "left")
+    hubs = titles.select("id", F.lit(1.0).alias("score"))
+    with laid_out(links, "src", "dst") as (by_src, by_dst):
+        for _ in range(rounds):
+            authorities = half(by_src, hubs, "src", "dst")
+            hubs = half(by_dst, authorities, "dst", "src")
+    every = titles.join(hubs.withColumnRenamed("score", "hub"), "id", "left")
+    every = every.join(authorities.withColumnRenamed("score", "authority"), "id", "left")
     return every.select("title", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("hub", "authority")])

@@ -1,5 +1,6 @@
 """Queries about the surroundings of pages, against plain Python."""
 
+import os
 import random
 from collections import defaultdict
 from itertools import combinations
@@ -11,6 +12,7 @@ from linkrank.operators import similar, surroundings
 from linkrank.operators.extraction import page_vertices
 from linkrank.plans import queries as q
 from linkrank.plans import ranking
+from linkrank.session import checkpoint_dir
 from linkrank.sources.tables import read_table
 
 FOLDERS = ["odd", "sf0.001"]
@@ -212,3 +214,19 @@ def test_shortened_titles_are_not_broadcast(spark):
     names, others = (spark.range(9).selectExpr(f"CAST(id AS STRING) AS {c}") for c in ("name", "other"))
     plan = similar.one_edit_apart(names, others, "name", "other")._jdf.queryExecution().executedPlan().toString()
     assert "Join" in plan and "Broadcast" not in plan
+
+
+@pytest.mark.parametrize("job", [surroundings.hubs_and_authorities])
+def test_steps_do_not_write_titles_again(spark, job):
+    """Made-up graph with long titles: whatever the number of steps, they are saved at most twice."""
+    rng = random.Random(7)
+    titles = [rng.randbytes(5000).hex() for _ in range(300)]
+    rows = [(t, [titles[i // 2], titles[i * 7 % 300]]) for i, t in enumerate(titles)]
+
+    def size():
+        root = checkpoint_dir(spark).removeprefix("file:")
+        return sum(os.path.getsize(f"{at}/{name}") for at, _, names in os.walk(root) for name in names)
+
+    before = size()
+    assert job(spark.createDataFrame(rows, "title STRING, links ARRAY<STRING>")).count() == 300
+    assert size() - before < 3 * sum(map(len, titles))
