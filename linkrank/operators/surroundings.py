@@ -21,6 +21,9 @@ from linkrank.session import layout_partitions, shuffling_into
 # Buckets of a distinct-count sketch, as a power of 2: about 2.3 % standard error.
 SKETCH = 11
 
+# Pages that are few enough to be sent to every task.
+FEW_PAGES = 100_000
+
 
 def all_titles(rows: DataFrame) -> DataFrame:
     """Every page: row titles and all targets."""
@@ -91,24 +94,32 @@ def core_pages(rows: DataFrame) -> DataFrame:
 
     Every page starts with its number of neighbours and takes, again and again,
     the greatest k for which k neighbours stand at k or more. What no longer
-    changes is the core. Neighbours are counted per number before they meet.
+    changes is the core. Only pages with a neighbour that has just fallen below
+    them are looked at again.
     """
-    pairs = saved(neighbour_pairs(rows), "neighbours")
-    sizes = saved(pairs.groupBy(F.col("a").alias("title")).agg(F.count(F.lit(1)).alias("neighbours")), "neighbour-counts")
-    cores = sizes.select("title", F.col("neighbours").alias("core"))
+    titles, links = numbered_links(rows)
+    links = links.where("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    links = saved(links, "neighbours")
     down = F.expr("array_sort(collect_list(struct(at, n)), (x, y) -> CAST(signum(y.at - x.at) AS INT))")
     # neighbours at x.at or more number state.n + x.n, so that k can be the less of both
     best = F.expr("aggregate(down, struct(0L AS n, 0L AS k), (s, x) -> struct(s.n + x.n AS n, greatest(s.k, least(s.n + x.n, x.at)) AS k)).k")
-    while True:
-        own = cores.select(F.col("title").alias("a"), F.col("core").alias("own"))
-        theirs = cores.select(F.col("title").alias("b"), F.col("core").alias("theirs"))
-        at = pairs.join(theirs, "b").groupBy("a", F.col("theirs").alias("at")).agg(F.count(F.lit(1)).alias("n"))
-        after = at.groupBy("a").agg(down.alias("down")).select("a", best.alias("core")).join(own, "a")
-        after = saved(after.select(F.col("a").alias("title"), "core", (F.col("core") < F.col("own")).alias("fell")), "cores")
-        cores = after.select("title", "core")
-        if after.where("fell").isEmpty():
-            break
-    every = all_titles(rows).join(sizes, "title", "left").join(cores, "title", "left")
+    with laid_out(links.union(links.select("b", "a")), "a") as (pairs,):
+        sizes = saved(pairs.groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("neighbours")), "neighbour-counts")
+        cores = sizes.select("id", F.col("neighbours").alias("core"))
+        open_pages = cores.toDF("b", "own")
+        while True:
+            theirs = pairs.join(cores.toDF("a", "theirs"), "a").join(open_pages, "b")
+            at = theirs.groupBy("b", "own", F.least("theirs", "own").alias("at")).agg(F.count(F.lit(1)).alias("n"))
+            after = at.groupBy("b", "own").agg(down.alias("down")).select(F.col("b").alias("id"), best.alias("fallen"), "own")
+            fell = saved(after.where("fallen < own").select("id", "fallen"), "fallen-cores")
+            if fell.isEmpty():
+                break
+            cores = saved(cores.join(fell, "id", "left").select("id", F.coalesce("fallen", "core").alias("core")), "cores")
+            near = pairs.join(fell.toDF("a", "fallen"), "a").groupBy("b").agg(F.min("fallen").alias("fallen"))
+            open_pages = saved(near.join(cores.toDF("b", "own"), "b").where("fallen < own").select("b", "own"), "open-pages")
+            if open_pages.count() <= FEW_PAGES:
+                open_pages = F.broadcast(open_pages)
+    every = titles.join(sizes, "id", "left").join(cores, "id", "left")
     return every.select(
         "title", F.coalesce("neighbours", F.lit(0)).cast("bigint").alias("neighbours"), F.coalesce("core", F.lit(0)).cast("int").alias("core")
     )

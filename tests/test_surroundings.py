@@ -216,7 +216,7 @@ def test_shortened_titles_are_not_broadcast(spark):
     assert "Join" in plan and "Broadcast" not in plan
 
 
-@pytest.mark.parametrize("job", [surroundings.hubs_and_authorities])
+@pytest.mark.parametrize("job", [surroundings.core_pages, surroundings.hubs_and_authorities])
 def test_steps_do_not_write_titles_again(spark, job):
     """Made-up graph with long titles: whatever the number of steps, they are saved at most twice."""
     rng = random.Random(7)
