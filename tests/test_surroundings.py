@@ -12,7 +12,7 @@ from linkrank.operators import similar, surroundings
 from linkrank.operators.extraction import page_vertices
 from linkrank.plans import queries as q
 from linkrank.plans import ranking
-from linkrank.session import checkpoint_dir
+from linkrank.session import checkpoint_dir, shuffling_into
 from linkrank.sources.tables import read_table
 
 FOLDERS = ["odd", "sf0.001"]
@@ -216,6 +216,15 @@ def test_shortened_titles_are_not_broadcast(spark):
     assert "Join" in plan and "Broadcast" not in plan
 
 
+def test_joins_of_many_steps_are_not_broadcast(spark):
+    def plan():
+        return spark.range(9).join(spark.range(9), "id")._jdf.queryExecution().executedPlan().toString()
+
+    with shuffling_into(spark, 4):
+        assert "Broadcast" not in plan()
+    assert "Broadcast" in plan()
+
+
 @pytest.mark.parametrize("job", [surroundings.core_pages, surroundings.hubs_and_authorities])
 def test_steps_do_not_write_titles_again(spark, job):
     """Made-up graph with long titles: whatever the number of steps, they are saved at most twice."""
