@@ -139,48 +139,54 @@ def pages_within_clicks(rows: DataFrame, clicks: int = 3) -> DataFrame:
     return reached.select("title", F.hll_sketch_estimate("reached").alias("pages"))
 
 
-def _least_leading(links: DataFrame) -> DataFrame:
-    """``(title, least)``: the smallest title from which ``links`` lead to each
-    page, itself included.
+def _least_leading(links: DataFrame, src: str, dst: str) -> DataFrame:
+    """``(id, least)``: the smallest number of a page from which ``links``, laid
+    out by ``src``, lead to each page, itself included.
 
-    Every page passes on the smallest title that it knows, and also takes what
-    the page of that title knows: long paths need far fewer steps than links.
+    Every page passes on the smallest number that it knows, once it has changed,
+    and also takes what the page of that number knows: long paths need far fewer
+    steps than links.
     """
-    least = links.select("src").union(links.select("dst")).distinct().toDF("title")
-    least = saved(least.withColumn("least", F.col("title")), "least-titles")
+    pages = links.select(src).union(links.select(dst)).distinct().toDF("id")
+    least = saved(pages.select("id", F.col("id").alias("least"), F.lit(True).alias("fell")), "least-numbers")
     while True:
-        own = least.withColumn("own", F.col("least"))
-        given = links.join(least.withColumnRenamed("title", "src"), "src").select("dst", "least", F.lit(None).cast("string"))
-        known = own.union(given).groupBy("title").agg(F.min("least").alias("least"), F.min("own").alias("own"))
-        further = known.join(least.toDF("least", "further"), "least")
-        after = saved(further.select("title", F.col("further").alias("least"), (F.col("further") < F.col("own")).alias("fell")), "least-titles")
-        least = after.select("title", "least")
-        if after.where("fell").isEmpty():
-            return least
+        given = links.join(least.where("fell").select(F.col("id").alias(src), "least"), src)
+        given = given.groupBy(F.col(dst).alias("id")).agg(F.min("least").alias("given"))
+        known = least.join(given, "id", "left").select("id", F.col("least").alias("own"), F.least("least", "given").alias("least"))
+        further = known.join(least.select(F.col("id").alias("least"), F.col("least").alias("further")), "least")
+        least = saved(further.select("id", F.col("further").alias("least"), (F.col("further") < F.col("own")).alias("fell")), "least-numbers")
+        if least.where("fell").isEmpty():
+            return least.select("id", "least")
 
 
 def mutual_reach_groups(rows: DataFrame) -> DataFrame:
     """Per page its group of pages that all reach each other by links: the
     group's smallest title and its number of pages.
 
-    Each round finds the smallest title that leads to a page and the smallest
-    that it leads to. If both are the same, that title names the page's group.
-    Pages of one group agree in both, so links between pages that don't are
-    dropped, and the next round works on the few links left.
+    Each round finds the smallest number of a page that leads to a page and the
+    smallest that it leads to. If both are the same, that number names the page's
+    group. Pages of one group agree in both, so links between pages that don't are
+    dropped, and the next round works on the few links left. The most linked page
+    gets the smallest number: the large group around it is found at once.
     """
-    links = saved(entries(rows).where("src <> dst").distinct(), "links")
-    groups = links.select(F.col("src").alias("title"), F.col("dst").alias("group_title")).limit(0)
+    titles, links = numbered_links(rows)
+    hub = links.groupBy("dst").agg(F.count(F.lit(1)).alias("times")).orderBy(F.desc("times")).first()
+    number = {c: F.when(F.col(c) == F.lit(hub and hub["dst"]), F.lit(-1)).otherwise(F.col(c)).alias(c) for c in ("id", "src", "dst")}
+    titles, links = titles.select("title", number["id"]), links.where("src <> dst").select(number["src"], number["dst"])
+    groups = links.toDF("id", "group").limit(0)
     while not links.isEmpty():
-        before = _least_leading(links).withColumnRenamed("least", "before")
-        after = _least_leading(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).withColumnRenamed("least", "after")
-        ends = saved(before.join(after, "title").select("title", F.struct("before", "after").alias("ends")), "reached-ends")
-        groups = groups.union(ends.where("ends.before = ends.after").select("title", "ends.before"))
-        open_ends = ends.where("ends.before <> ends.after")
-        left = links.join(open_ends.toDF("src", "src_ends"), "src").join(open_ends.toDF("dst", "dst_ends"), "dst")
-        links = saved(left.where("src_ends = dst_ends").select("src", "dst"), "links")
-    every = all_titles(rows).join(groups, "title", "left")
-    every = saved(every.select("title", F.coalesce("group_title", "title").alias("group_title")), "reach-groups")
-    return every.join(every.groupBy("group_title").agg(F.count(F.lit(1)).alias("pages")), "group_title").select("title", "group_title", "pages")
+        with laid_out(links, "src", "dst") as (by_src, by_dst):
+            before = _least_leading(by_src, "src", "dst").withColumnRenamed("least", "before")
+            after = _least_leading(by_dst, "dst", "src").withColumnRenamed("least", "after")
+            ends = saved(before.join(after, "id").select("id", F.struct("before", "after").alias("ends")), "reached-ends")
+            groups = groups.union(ends.where("ends.before = ends.after").select("id", "ends.before"))
+            open_ends = ends.where("ends.before <> ends.after")
+            left = by_src.join(open_ends.toDF("src", "src_ends"), "src").join(open_ends.toDF("dst", "dst_ends"), "dst")
+            links = saved(left.where("src_ends = dst_ends").select("src", "dst"), "links")
+    every = titles.join(groups, "id", "left")
+    every = saved(every.select("title", F.coalesce("group", "id").alias("group")), "reach-groups")
+    named = every.groupBy("group").agg(F.min("title").alias("group_title"), F.count(F.lit(1)).alias("pages"))
+    return every.join(named, "group").select("title", "group_title", "pages")
 
 
 def hubs_and_authorities(rows: DataFrame, rounds: int = 8) -> DataFrame:

@@ -225,7 +225,7 @@ def test_joins_of_many_steps_are_not_broadcast(spark):
     assert "Broadcast" in plan()
 
 
-@pytest.mark.parametrize("job", [surroundings.core_pages, surroundings.hubs_and_authorities])
+@pytest.mark.parametrize("job", [surroundings.core_pages, surroundings.mutual_reach_groups, surroundings.hubs_and_authorities])
 def test_steps_do_not_write_titles_again(spark, job):
     """Made-up graph with long titles: whatever the number of steps, they are saved at most twice."""
     rng = random.Random(7)
