@@ -149,16 +149,16 @@ def ranks_from(graph: RankGraph, saved: DataFrame) -> DataFrame:
     )
 
 
+def senders(ranks: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Pages with links and their ``columns``, once per chunk of their links."""
+    chunks = F.explode(F.sequence(F.lit(0), F.col("nsalts") - 1)).alias("salt")
+    return ranks.where(F.col("nsalts") > 0).select(F.col("title").alias("src"), *columns, chunks)
+
+
 def rank_contributions(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     """One contribution ``rank(src) / len(links(src))`` per list entry."""
     k = graph.keys
-    senders = ranks.where(F.col("nsalts") > 0).select(
-        *k,
-        F.col("title").alias("src"),
-        "rank",
-        F.explode(F.sequence(F.lit(0), F.col("nsalts") - 1)).alias("salt"),
-    )
-    return graph.edges.join(senders, [*k, "src", "salt"]).select(
+    return graph.edges.join(senders(ranks, [*k, "rank"]), [*k, "src", "salt"]).select(
         *k, "src", "dst", (F.col("rank") / F.col("deg")).alias("contribution")
     )
 
@@ -188,10 +188,10 @@ def pagerank_step(
     their rank.
     """
     k = [*graph.keys, "title"]
-    vertices, senders = graph.vertices, ranks
+    vertices, giving = graph.vertices, ranks
     if active is not None:
-        vertices, senders = vertices.where(active), ranks.where(active)
-    inc = incoming_rank(graph, senders)
+        vertices, giving = vertices.where(active), ranks.where(active)
+    inc = incoming_rank(graph, giving)
     stepped = vertices.join(inc, k, "left").select(
         *k,
         damped_rank(F.col("incoming"), F.col("num_nodes"), damping).alias("rank"),

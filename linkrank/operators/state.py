@@ -9,7 +9,7 @@ iteration always come from the run record, never from recounting lines.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 from linkrank import DAMPING, ITERATIONS
 from linkrank.operators import steps
 from linkrank.operators.adjacency import clean_rows, set_aside_titles
-from linkrank.session import layout_partitions
+from linkrank.session import layout_partitions, shuffling_into
 from linkrank.operators.ranking import (
     LINKS_PER_CHUNK,
+    FolderStore,
     RankStore,
+    damped_rank,
     prepare_graph,
     ranks_from,
     run_ranking,
+    senders,
 )
 
 RUN = ("run",)
@@ -108,6 +111,45 @@ def resume_runs(
         rows.unpersist()
 
 
+def shared_states(kept: DataFrame, saved_at: Mapping[str, int]) -> DataFrame:
+    """States of the runs ``saved_at`` (run, iteration) side by side: ``(title,
+    links, saved_runs)`` and each run's rank in a column ``from_<iteration>``.
+    Where all runs saved the same graph, ``saved_runs`` is their number in every row."""
+    ranks = [F.max(F.when(F.col("run") == run, F.col("rank"))).alias(f"from_{i}") for run, i in saved_at.items()]
+    return kept.groupBy("title", "links").agg(F.count(F.lit(1)).alias("saved_runs"), *ranks)
+
+
+def resume_shared(
+    states: DataFrame, num_nodes: int, stops: Sequence[int], target: int = ITERATIONS, damping: float = DAMPING
+) -> DataFrame:
+    """Continue runs of one graph, saved after each of the iterations ``stops``,
+    to iteration ``target``.
+
+    ``states`` are their :func:`shared_states`. Pages and links are laid out once
+    for all runs and each run has a rank column of its own, so titles and links
+    move once per step, however many runs there are. A run joins in once the
+    others have caught up with it. Returns ``(title, from_<stop>, ...)``.
+    """
+    spark, names = states.sparkSession, {i: f"from_{i}" for i in stops}
+    entries = states.agg(F.sum(F.size("links"))).first()[0]
+    graph = prepare_graph(states, num_nodes, extra=list(names.values()), partitions=layout_partitions(spark, entries or 0))
+    store, first = FolderStore.scratch(spark), min(stops)
+    carried = ["title", "nsalts"]
+    try:
+        with shuffling_into(spark, graph.partitions):
+            ranks = graph.vertices.select(*carried, *[name for i, name in names.items() if i == first])
+            for it in range(first + 1, target + 1):
+                going = [name for i, name in names.items() if i < it]
+                sent = graph.edges.join(senders(ranks, going), ["src", "salt"])
+                incoming = sent.groupBy(F.col("dst").alias("title")).agg(*[F.sum(F.col(c) / F.col("deg")).alias(f"to_{c}") for c in going])
+                stepped = [damped_rank(F.col(f"to_{c}"), F.col("num_nodes"), damping).alias(c) for c in going]
+                joining = [name for i, name in names.items() if i == it]
+                ranks = store.save(graph.vertices.join(incoming, "title", "left").select(*carried, *stepped, *joining), it)
+    finally:
+        graph.release()
+    return ranks.select("title", *names.values())
+
+
 def state_summary(lines: DataFrame, parsed: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run of the run table: lines, kept rows, set-aside titles, rank
     mass and range over kept rows, and targets without a kept row."""

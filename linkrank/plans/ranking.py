@@ -35,7 +35,7 @@ from linkrank.operators.ranking import (
 )
 from linkrank.operators.saving import saved
 from linkrank.session import layout_partitions, shuffling_into
-from linkrank.sources.sinks import rank_state_lines, write_node_count, write_ranking
+from linkrank.sources.sinks import write_node_count, write_ranking
 from linkrank.sources.text import parse_adjacency
 
 
@@ -436,34 +436,37 @@ def restart_equivalence(
 ) -> DataFrame:
     """Stop a run after each iteration ``k < iterations``, save its state in
     the text form, read it back and resume it to ``iterations``; compare with
-    the unbroken run. All stopped runs resume together, keyed by their stop
-    iteration, in one loop of at most ``iterations`` steps. One row per stop:
-    vertices compared, largest absolute and relative difference, and whether
-    all ranks agree within ``tolerance``."""
-    from linkrank.operators import state as saved
+    the unbroken run. All stopped runs resume together, side by side on one
+    layout of the graph, in one loop of at most ``iterations`` steps. One row per
+    stop: vertices compared, largest absolute and relative difference, and
+    whether all ranks agree within ``tolerance``."""
+    from linkrank.functions.lines import rank_state_line
+    from linkrank.operators import state
     from linkrank.sources.text import parse_rank_state
 
-    spark = rows.sparkSession
-    run = rank_rows(rows, iterations, damping)
+    spark, stops = rows.sparkSession, range(iterations)
+    kept = saved(rows.select("title", "links"), "kept-rows")
+    run = rank_rows(kept, iterations, damping)
     full = run.at(iterations)
-    kept = rows.select("title", "links")
     # what a run stopped after iteration k has saved: its row titles only
-    lines = _union(
-        [
-            rank_state_lines(state_of(run.ranks[k], kept).join(kept.select("title"), "title", "left_semi")).select(
-                F.lit(k).cast("int").alias("stopped_after"), "line"
-            )
-            for k in range(iterations)
-        ]
-    )
-    states = parse_rank_state(lines.withColumn("run", F.col("stopped_after").cast("string")).drop("stopped_after"))
-    runs = spark.createDataFrame(
-        [(str(k), run.num_nodes, k) for k in range(iterations)], "run STRING, num_nodes BIGINT, iteration INT"
-    )
-    resumed = saved.resume_runs(saved.clean_states(states), runs, iterations, damping)
-    cmp = resumed.select(F.col("run").cast("int").alias("stopped_after"), "title", F.col("rank").alias("resumed")).join(
-        full, "title", "full"
-    )
+    ranks = _union([run.ranks[k].select("title", F.lit(str(k)).alias("run"), "rank") for k in stops])
+    ranks = ranks.groupBy("title").agg(F.collect_list(F.struct("run", "rank")).alias("stops"))
+    lines = kept.join(ranks, "title").select("title", "links", F.inline("stops"))
+    lines = lines.select("run", rank_state_line("title", "rank", "links").alias("line"))
+    # all states of a page meet in one place, to be cleaned and compared there
+    states = state.clean_states(parse_rank_state(lines).repartition("title"))
+    shared = saved(state.shared_states(states, {str(k): k for k in stops}), "shared-states")
+    if shared.where(F.col("saved_runs") < iterations).isEmpty():
+        resumed = state.resume_shared(shared, run.num_nodes, stops, iterations, damping)
+        each = [F.struct(F.lit(k).alias("stopped_after"), F.col(f"from_{k}").alias("resumed")) for k in stops]
+        resumed = resumed.select("title", F.array(*each).alias("each"))
+        cmp = resumed.join(full, "title", "full").select("title", "rank", F.inline_outer("each"))
+    else:
+        # titles that the text form cannot hold read back differently per run
+        runs = spark.createDataFrame([(str(k), run.num_nodes, k) for k in stops], "run STRING, num_nodes BIGINT, iteration INT")
+        resumed = state.resume_runs(states, runs, iterations, damping)
+        resumed = resumed.select(F.col("run").cast("int").alias("stopped_after"), "title", F.col("rank").alias("resumed"))
+        cmp = resumed.join(full, "title", "full")
     diff = F.abs(F.col("rank") - F.col("resumed"))
     return (
         cmp.groupBy("stopped_after")

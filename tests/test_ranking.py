@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from linkrank.operators import state
 from linkrank.operators.ranking import prepare_graph, run_ranking
 from linkrank.plans import ranking as rk
 from tests import bruteforce as bf
@@ -115,6 +116,41 @@ def test_restart_equivalence(spark):
     assert len(rows) == 8 and all(r.same for r in rows)
 
 
+def test_resumed_runs_share_one_layout_of_the_links(spark, monkeypatch):
+    sizes = []
+
+    def counted(*args, **options):
+        graph = prepare_graph(*args, **options)
+        sizes.append(graph.edges.count())
+        return graph
+
+    monkeypatch.setattr(state, "prepare_graph", counted)
+    graph, _, _ = GRAPHS["ghost"]
+    rows = rk.restart_equivalence(_rows(spark, graph), iterations=4).collect()
+    assert [(r.stopped_after, r.vertices, r.same) for r in rows] == [(k, 3, True) for k in range(4)]
+    assert sizes == [3]
+
+
+def test_runs_resumed_side_by_side_end_like_runs_resumed_apart(spark):
+    """Made-up states, whose ranks differ from run to run."""
+    graph, _, _ = GRAPHS["ghost"]
+    lines = [(str(k), t, (k + 1) / (i + 2), links) for k in (1, 3) for i, (t, links) in enumerate(graph.items())]
+    kept = spark.createDataFrame(lines, "run STRING, title STRING, rank DOUBLE, links ARRAY<STRING>")
+    runs = spark.createDataFrame([("1", 2, 1), ("3", 2, 3)], "run STRING, num_nodes BIGINT, iteration INT")
+    apart = {(r.run, r.title): r.rank for r in state.resume_runs(kept, runs, 5).collect()}
+    together = state.resume_shared(state.shared_states(kept, {"1": 1, "3": 3}), 2, [1, 3], 5).collect()
+    assert {(str(k), r.title): r[f"from_{k}"] for r in together for k in (1, 3)} == pytest.approx(apart, rel=1e-12)
+
+
+def test_restart_equivalence_of_titles_that_text_cannot_hold(spark, monkeypatch):
+    """Made-up title with a tab: its saved lines read back as another page, with
+    its rank as a link, so that each run has a graph of its own."""
+    monkeypatch.setattr(state, "resume_shared", lambda *a: 1 / 0)
+    rows = rk.restart_equivalence(_rows(spark, {"a\tb": ["c"], "c": []}), iterations=2).collect()
+    assert [r.stopped_after for r in rows if r.stopped_after is not None] == [0, 1]
+    assert not all(r.same for r in rows)
+
+
 def test_report_job_and_resume(spark, out_dir, data_root):
     """A job stopped after iteration 3 and resumed writes the same reports."""
     import glob
