@@ -63,6 +63,23 @@ class RankGraph:
         self._cached.clear()
 
 
+def _chunks(chunk: int) -> Column:
+    """How many chunks the links of a page with ``deg`` entries make."""
+    return F.ceil(F.col("deg") / F.lit(chunk)).cast("int")
+
+
+def _edges(base: DataFrame, keys: Sequence[str], chunk: int, parts: int) -> DataFrame:
+    """The persisted list entries of ``base`` (*keys, title, links, deg)."""
+    return (
+        base.where(F.col("deg") > 0)
+        .select(*keys, F.col("title").alias("src"), "deg", F.posexplode("links").alias("pos", "dst"))
+        .select(*keys, "src", (F.col("pos") / F.lit(chunk)).cast("int").alias("salt"), "dst", "deg")
+        .repartition(parts, *keys, "src", "salt")
+        .sortWithinPartitions(*keys, "src", "salt")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+
+
 def prepare_graph(
     rows: DataFrame,
     num_nodes: int | str,
@@ -88,16 +105,8 @@ def prepare_graph(
         n_col.alias("num_nodes"),
         *[c for c in extra],
         F.size("links").alias("deg"),
-    ).withColumn("nsalts", F.ceil(F.col("deg") / F.lit(chunk)).cast("int"))
-
-    edges = (
-        base.where(F.col("deg") > 0)
-        .select(*keys, F.col("title").alias("src"), "deg", F.posexplode("links").alias("pos", "dst"))
-        .select(*keys, "src", (F.col("pos") / F.lit(chunk)).cast("int").alias("salt"), "dst", "deg")
-        .repartition(parts, *keys, "src", "salt")
-        .sortWithinPartitions(*keys, "src", "salt")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    ).withColumn("nsalts", _chunks(chunk))
+    edges = _edges(base, keys, chunk, parts)
 
     carried = ["num_nodes", *extra]
     own = base.select(*keys, "title", F.lit(True).alias("has_row"), "deg", "nsalts", *carried)
@@ -129,6 +138,22 @@ def prepare_graph(
     return RankGraph(rows=rows, edges=edges, vertices=vertices, keys=keys, partitions=parts, _cached=[edges, vertices])
 
 
+def continue_graph(
+    rows: DataFrame, ranks: DataFrame, chunk: int = LINKS_PER_CHUNK, partitions: int | None = None
+) -> tuple[RankGraph, DataFrame]:
+    """Lay out kept rows ``(title, links)`` again for a run that saved ``ranks``,
+    one of the tables of :func:`run_ranking`. That table names every vertex, so
+    link targets are not gathered again. Returns the graph and the ranks to go on from.
+    """
+    parts = partitions or rows.sparkSession.sparkContext.defaultParallelism
+    edges = _edges(rows.select("title", "links", F.size("links").alias("deg")), (), chunk, parts)
+    # the run may have been saved with chunks of another length
+    ranks = ranks.withColumn("nsalts", _chunks(chunk))
+    vertices = ranks.drop("rank").repartition(parts, "title").sortWithinPartitions("title")
+    vertices = vertices.persist(StorageLevel.MEMORY_AND_DISK)
+    return RankGraph(rows=rows, edges=edges, vertices=vertices, partitions=parts, _cached=[edges, vertices]), ranks
+
+
 def _carried(graph: RankGraph) -> list[str]:
     fixed = {*graph.keys, "title", "has_row", "deg", "nsalts"}
     return [c for c in graph.vertices.columns if c not in fixed]
@@ -232,7 +257,7 @@ class FolderStore(RankStore):
         return f"{folder}/attempt={self.attempt}" if self.attempt else folder
 
     def save(self, ranks: DataFrame, iteration: int) -> DataFrame:
-        ranks.write.mode("errorifexists").parquet(self.location(iteration))
+        ranks.write.mode("errorifexists").option("compression", "zstd").parquet(self.location(iteration))
         # the schema is known: reading it back needs no footer-reading job
         return self.spark.read.schema(ranks.schema).parquet(self.location(iteration))
 

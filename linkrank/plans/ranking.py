@@ -25,6 +25,7 @@ from linkrank.operators.ranking import (
     FolderStore,
     RankGraph,
     RankStore,
+    continue_graph,
     initial_ranks,
     pagerank_step,
     prepare_graph,
@@ -289,7 +290,7 @@ def rank_graph_job(
     Returns the rows of the published reports.
     """
     out = output_dir.rstrip("/")
-    rows.select("title", "links").write.mode("errorifexists").parquet(f"{out}/graph")
+    rows.select("title", "links").write.mode("errorifexists").option("compression", "zstd").parquet(f"{out}/graph")
     graph_rows = spark.read.schema(GRAPH_SCHEMA).parquet(f"{out}/graph")
     n, entries = _size(graph_rows)
     write_node_count(spark.createDataFrame([(n,)], "num_nodes BIGINT"), f"{out}/num_nodes")
@@ -352,7 +353,7 @@ def stopped_and_resumed_reports(spark: SparkSession, rows: DataFrame, output_dir
     """Run the ranking job once per iteration ``0..iterations``, each in its
     own folder, stop it there and resume it from what it saved. Returns what
     stands published then, with ``stopped_after``."""
-    reports = []
+    rows, reports = saved(rows.select("title", "links"), "kept-rows"), []
     for k in range(iterations + 1):
         out = f"{output_dir.rstrip('/')}/stopped_after={k}"
         rank_graph_job(spark, rows, out, stop_after=k)
@@ -406,21 +407,20 @@ def resume_rank_job(
     n, done_at, name = int(last["num_nodes"]), int(last["iteration"]), last["run"]
     if n == 0:
         return _publish_reports(spark, out, {}, at, factor, 0)
-    graph_rows = spark.read.schema(GRAPH_SCHEMA).parquet(f"{out}/graph")
-    store = FolderStore(spark, f"{out}/state", attempt=uuid.uuid4().hex)
-    graph = prepare_graph(graph_rows, n, partitions=layout_partitions(spark, _size(graph_rows)[1]))
-
-    def record(iteration: int, _ranks: DataFrame) -> None:
-        _job_record(spark, out, name, n, iteration, store.location(iteration))
-
-    try:
-        saved = spark.read.parquet(saved_at[done_at])
-        start = ranks_from(graph, saved.select("title", "rank"))
-        ranks = run_ranking(graph, max(at), damping, store, start=start, start_iteration=done_at, on_saved=record)
-        for i in range(done_at + 1):
-            ranks[i] = spark.read.parquet(saved_at[i])
-    finally:
-        graph.release()
+    ranks = {i: spark.read.parquet(saved_at[i]) for i in range(done_at + 1)}
+    if done_at < max(at):
+        graph_rows = spark.read.schema(GRAPH_SCHEMA).parquet(f"{out}/graph")
+        store = FolderStore(spark, f"{out}/state", attempt=uuid.uuid4().hex)
+
+        def record(iteration: int, _ranks: DataFrame) -> None:
+            _job_record(spark, out, name, n, iteration, store.location(iteration))
+
+        parts = layout_partitions(spark, _size(graph_rows)[1])
+        graph, start = continue_graph(graph_rows, ranks[done_at], partitions=parts)
+        try:
+            ranks |= run_ranking(graph, max(at), damping, store, start=start, start_iteration=done_at, on_saved=record)
+        finally:
+            graph.release()
     return _publish_reports(spark, out, ranks, at, factor, n)
 
 

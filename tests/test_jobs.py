@@ -307,3 +307,41 @@ def test_a_job_stopped_before_its_first_step_resumes(spark, out_dir, monkeypatch
             ranking.rank_graph_job(spark, rows, f"{out_dir}/r", factor=0.5)
     resumed = ranking.resume_rank_job(spark, f"{out_dir}/r", factor=0.5)
     assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_a_job_stopped_after_its_last_iteration_only_publishes(spark, out_dir, monkeypatch):
+    rows = spark.createDataFrame([("A", ["B"]), ("B", ["A"]), ("C", [])], "title STRING, links ARRAY<STRING>")
+    whole = ranking.rank_graph_job(spark, rows, f"{out_dir}/whole", factor=0.5)
+    with monkeypatch.context() as m:
+        m.setattr(ranking, "write_ranking", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            ranking.rank_graph_job(spark, rows, f"{out_dir}/r", factor=0.5)
+    monkeypatch.setattr(ranking, "run_ranking", lambda *a, **k: 1 / 0)
+    resumed = ranking.resume_rank_job(spark, f"{out_dir}/r", factor=0.5)
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, whole.collect()))
+    assert ranking.published_reports(spark, f"{out_dir}/r").count() == whole.count() > 0
+
+
+def test_stopped_jobs_share_one_reading_of_their_rows(spark, out_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(title):
+        read.add(1)
+        return title
+
+    titles = spark.createDataFrame([("A",), ("B",), ("C",)], "title STRING")
+    rows = titles.select(F.udf(seen)("title").alias("title"), F.array(F.lit("A")).alias("links"))
+    ranking.stopped_and_resumed_reports(spark, rows, out_dir, iterations=1)
+    assert read.value == 3
+
+
+def test_saved_ranks_lay_out_the_graph_again(spark):
+    """With chunks of another length, a hub, repeated links and a target without a row."""
+    pages = [("A", ["B", "C", "B", "gone", "A"]), ("B", ["A"]), ("C", ["A", "B", "A"]), ("D", [])]
+    rows = spark.createDataFrame(pages, "title STRING, links ARRAY<STRING>")
+    want = rank_operators.run_ranking(rank_operators.prepare_graph(rows, 4), 3)
+    graph, start = rank_operators.continue_graph(rows, want[1], chunk=2)
+    got = rank_operators.run_ranking(graph, 3, start=start, start_iteration=1)[3]
+    graph.release()
+    assert {r.title: r.rank for r in got.collect()} == pytest.approx({r.title: r.rank for r in want[3].collect()}, rel=1e-12)
+    assert got.count() == 5
